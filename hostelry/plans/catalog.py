@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hostelry.plans import reports
+from hostelry.plans import bookings, reports
 
 JOBS = {
     name: getattr(reports, name)
@@ -33,3 +33,19 @@ JOBS = {
         "service_request_view",
     ]
 }
+JOBS.update(
+    {
+        name: getattr(bookings, name)
+        for name in [
+            "price_reservations",
+            "booking_conflicts",
+            "booking_conflicts_closed",
+            "admit_bookings",
+            "admit_bookings_closed",
+            "requests_outside_stay",
+            "stored_requests_outside_stay",
+            "past_dated_bookings",
+            "stored_double_bookings",
+        ]
+    }
+)
