@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hostelry.plans import bookings, reports
+from hostelry.plans import bookings, quality, reports
 
 JOBS = {
     name: getattr(reports, name)
@@ -49,3 +49,20 @@ JOBS.update(
         ]
     }
 )
+JOBS.update(
+    {
+        name: getattr(quality, name)
+        for name in [
+            "check_not_null",
+            "check_lengths",
+            "check_contact_formats",
+            "check_domains",
+            "check_ranges",
+            "check_row_consistency",
+            "check_primary_keys",
+            "check_unique_keys",
+            "check_foreign_keys",
+            "audit_stored_tables",
+        ]
+    }
+)
