@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hostelry.plans import bookings, quality, reports
+from hostelry.plans import bookings, ingest, quality, reports
 
 JOBS = {
     name: getattr(reports, name)
@@ -66,3 +66,24 @@ JOBS.update(
         ]
     }
 )
+JOBS.update(
+    {
+        name: getattr(ingest, name)
+        for name in [
+            "ingest_bookings",
+            "ingest_guests",
+            "ingest_service_requests",
+            "ingest_services",
+            "update_reservations",
+            "delete_suite_types",
+            "delete_unreferenced",
+            "rejections_by_rule",
+            "lookup_reservations",
+            "expand_suites",
+            "expand_reservations",
+            "expand_service_requests",
+            "load_hotel_tables",
+            "cluster_reservations_by_suite",
+        ]
+    }
+)
