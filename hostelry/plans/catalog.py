@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hostelry.plans import bookings, ingest, quality, reports
+from hostelry.plans import bookings, ingest, quality, reports, streams
 
 JOBS = {
     name: getattr(reports, name)
@@ -87,3 +87,9 @@ JOBS.update(
         ]
     }
 )
+JOBS.update(
+    {
+        name: getattr(streams, name)
+        for name in ["stream_bookings", "stream_guests", "stream_service_requests", "stream_reservations_per_suite"]
+    }
+)

@@ -217,3 +217,43 @@ __all__ = [
     "rejections_by_rule",
     "update_reservations",
 ]
+
+
+def ingest_suite_type_batch(
+    spark: SparkSession, batch: DataFrame, root: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Load wide category rows (seq, name, capacity, price, suite_variant, beds_count,
+    rooms_count). Without ``root`` the store starts empty. Categories and their layouts
+    come from one written outcome; categories are written first, layouts second, so a
+    layout never refers to a missing category."""
+    out = output_dir(spark, "ingest_suite_types", warehouse)
+    existing = load_tables(spark, root) if root else None
+    outcome = materialise(ingest.ingest_suite_types(batch, existing), f"{out}/outcome/suite_type_batch")
+    types, specs = ingest.split_suite_types(outcome)
+    write_snapshot(types, out, "suite_type")
+    write_snapshot(specs, out, "suite_type_spec")
+    outcome.where(~F.col("accepted")).write.mode("errorifexists").parquet(f"{out}/quarantine/suite_type_batch")
+    return outcome
+
+
+def ingest_suite_batch(spark: SparkSession, root: str, batch: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Load new rooms (seq, suite_number, suite_type_id[, suite_status]) against the stored
+    rooms and categories."""
+    out = output_dir(spark, "ingest_suites", warehouse)
+    outcome = ingest.ingest_suites(load_tables(spark, root), batch)
+    return store_outcome(outcome, out, "suite_batch", "suite")
+
+
+def move_service_requests(spark: SparkSession, root: str, changes: DataFrame, warehouse: str | None = None) -> DataFrame:
+    """Move stored requests to new dates (changes: seq, id, service_request_date) and write
+    the new service_request snapshot."""
+    out = output_dir(spark, "update_service_requests", warehouse)
+    t = load_tables(spark, root)
+    outcome = materialise(ingest.update_service_requests(t, changes), f"{out}/outcome/request_moves")
+    write_snapshot(ingest.apply_request_moves(t.service_request, outcome), out, "service_request")
+    return outcome
+
+
+def find_clients(spark: SparkSession, root: str, probes: DataFrame) -> DataFrame:
+    """Answer (service_pattern, request_date) probes: who ordered that service that day."""
+    return reports.find_client_of_request(load_tables(spark, root), probes)
