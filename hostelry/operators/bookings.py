@@ -189,7 +189,8 @@ def admit(candidates: DataFrame, overlap: str = "endpoints", max_rounds: int = 4
     from hostelry.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    pending = candidates.select("seq", "suite_number", "arrival", "departure").checkpoint()
+    cols = ["seq", "suite_number", "arrival", "departure"]
+    pending = candidates.select(*cols).checkpoint()
     decided = []
     for _ in range(max_rounds):
         if pending.isEmpty():
@@ -198,14 +199,25 @@ def admit(candidates: DataFrame, overlap: str = "endpoints", max_rounds: int = 4
         marked = pending.join(blocker, "seq", "left").withColumn(
             "_root", F.coalesce(F.col("_blocker") >= F.col("seq"), F.lit(True))
         )
-        marked = marked.checkpoint()
-        roots = marked.where("_root").select("seq", "suite_number", "arrival", "departure")
-        rest = marked.where(~F.col("_root")).select("seq", "suite_number", "arrival", "departure")
-        hit = _earliest_blocker(rest, _cover_min(roots), overlap).where(F.col("_blocker") < F.col("seq"))
-        refused = rest.join(hit.select("seq"), "seq", "left_semi")
-        decided.append(roots.select("seq", F.lit(True).alias("accepted")))
-        decided.append(refused.select("seq", F.lit(False).alias("accepted")))
-        pending = rest.join(hit.select("seq"), "seq", "left_anti").checkpoint()
+        roots = marked.where("_root").select(*cols)
+        rest = marked.where(~F.col("_root")).select(*cols)
+        hit = (
+            _earliest_blocker(rest, _cover_min(roots), overlap)
+            .where(F.col("_blocker") < F.col("seq"))
+            .select("seq", F.lit(True).alias("_refused"))
+        )
+        # One checkpoint per round holds the round's whole decision.
+        state = marked.join(hit, "seq", "left").select(
+            *cols,
+            F.when(F.col("_root"), F.lit("accepted"))
+            .when(F.col("_refused"), F.lit("refused"))
+            .otherwise(F.lit("pending"))
+            .alias("_state"),
+        ).checkpoint()
+        decided.append(
+            state.where(F.col("_state") != "pending").select("seq", (F.col("_state") == "accepted").alias("accepted"))
+        )
+        pending = state.where(F.col("_state") == "pending").select(*cols)
     else:
         if not pending.isEmpty():
             walked = pending.groupBy("suite_number").applyInPandas(

@@ -95,13 +95,6 @@ def find_client_of_request(t: Tables, probes: DataFrame) -> DataFrame:
     req = t.service_request.groupBy("service_id", "service_request_date").agg(
         F.count(F.lit(1)).alias("n_requests"), F.min("reservation_id").alias("reservation_id")
     )
-    res = t.reservation.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_reservations"), F.min("client_passport").alias("passport")
-    )
-    cli = t.client.groupBy("passport_number").agg(
-        F.count(F.lit(1)).alias("n_clients"),
-        F.min(F.struct("first_name", "last_name")).alias("name"),
-    )
     step1 = p.join(svc, "service_pattern", "left")
     step2 = step1.join(
         req,
@@ -110,6 +103,19 @@ def find_client_of_request(t: Tables, probes: DataFrame) -> DataFrame:
         & (step1["n_services"] == 1),
         "left",
     ).select(step1["*"], req["n_requests"], req["reservation_id"])
+    # Only the stays and guests that a probe reaches are aggregated, not whole tables.
+    wanted_stays = step2.where(F.col("n_requests") == 1).select(F.col("reservation_id").alias("id")).distinct()
+    res = (
+        t.reservation.join(wanted_stays, "id", "left_semi")
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("n_reservations"), F.min("client_passport").alias("passport"))
+    )
+    wanted_guests = res.where(F.col("n_reservations") == 1).select(F.col("passport").alias("passport_number")).distinct()
+    cli = (
+        t.client.join(wanted_guests, "passport_number", "left_semi")
+        .groupBy("passport_number")
+        .agg(F.count(F.lit(1)).alias("n_clients"), F.min(F.struct("first_name", "last_name")).alias("name"))
+    )
     step3 = step2.join(
         res, (step2["reservation_id"] == res["id"]) & (step2["n_requests"] == 1), "left"
     ).select(step2["*"], res["n_reservations"], res["passport"])
