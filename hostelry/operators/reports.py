@@ -398,3 +398,58 @@ def first_suites(t: Tables, n: int = 2) -> DataFrame:
 
 def _spark(t: Tables) -> SparkSession:
     return t.suite.sparkSession
+
+
+def occupancy_by_floor_and_month(t: Tables) -> DataFrame:
+    """Room-nights sold per floor and calendar month against the room-nights the floor
+    offers (its stored rooms times the days of the month). Stays are cut at month
+    boundaries and summed per room before the small room table is joined."""
+    per_room = suite_occupancy_by_month(t).select("suite_number", "month", "occupied_nights")
+    from hostelry.operators.views import floor_of
+
+    rooms = t.suite.select("suite_number", floor_of(F.col("suite_number")).alias("floor"))
+    per_floor_rooms = rooms.groupBy("floor").agg(F.count(F.lit(1)).alias("rooms"))
+    sold = (
+        per_room.join(rooms, "suite_number", "inner")
+        .groupBy("floor", "month")
+        .agg(F.sum("occupied_nights").cast("bigint").alias("booked_nights"))
+    )
+    days = F.datediff(F.add_months(F.col("month"), 1), F.col("month"))
+    out = sold.join(per_floor_rooms, "floor", "inner").withColumn(
+        "available_nights", (F.col("rooms") * days).cast("bigint")
+    )
+    return out.select(
+        "floor",
+        "month",
+        F.col("rooms").cast("bigint").alias("rooms"),
+        "booked_nights",
+        "available_nights",
+        (F.col("booked_nights") / F.col("available_nights")).alias("occupancy"),
+    )
+
+
+def overbooked_nights(t: Tables) -> DataFrame:
+    """Every (room, night) on which more than one stored stay is in the house. Per-room
+    running totals over the days stays start or end give the count between consecutive
+    such days; only the overbooked stretches are expanded into nights."""
+    from pyspark.sql import Window
+
+    r = t.reservation.where(
+        F.col("suite_number").isNotNull() & (F.col("arrival") < F.col("departure"))
+    )
+    events = (
+        r.select("suite_number", F.col("arrival").alias("day"), F.lit(1).alias("delta"))
+        .unionByName(r.select("suite_number", F.col("departure").alias("day"), F.lit(-1).alias("delta")))
+        .groupBy("suite_number", "day")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    w = Window.partitionBy("suite_number").orderBy("day")
+    stretches = events.withColumn(
+        "in_house", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("until", F.lead("day").over(w))
+    crowded = stretches.where((F.col("in_house") > 1) & F.col("until").isNotNull())
+    return crowded.select(
+        "suite_number",
+        F.explode(F.sequence(F.col("day"), F.date_sub(F.col("until"), 1))).alias("night"),
+        F.col("in_house").cast("bigint").alias("stays"),
+    )

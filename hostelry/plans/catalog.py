@@ -31,6 +31,8 @@ JOBS = {
         "reservation_suite_view",
         "reservation_total_view",
         "service_request_view",
+        "occupancy_by_floor_and_month",
+        "overbooked_nights",
     ]
 }
 JOBS.update(

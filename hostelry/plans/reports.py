@@ -104,3 +104,11 @@ def reservation_total_view(spark: SparkSession, root: str) -> DataFrame:
 
 def service_request_view(spark: SparkSession, root: str) -> DataFrame:
     return views.service_request_view(load_tables(spark, root))
+
+
+def occupancy_by_floor_and_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.occupancy_by_floor_and_month(load_tables(spark, root))
+
+
+def overbooked_nights(spark: SparkSession, root: str) -> DataFrame:
+    return reports.overbooked_nights(load_tables(spark, root))
