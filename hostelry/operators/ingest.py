@@ -39,7 +39,8 @@ from hostelry.schema import (
 )
 
 
-def _max_id(df: DataFrame, column: str = "id") -> int:
+def max_id(df: DataFrame, column: str = "id") -> int:
+    """Largest key in use (0 for an empty table): one scan of one column."""
     value = df.agg(F.max(column)).first()[0]
     return int(value) if value is not None else 0
 
@@ -119,10 +120,17 @@ def ingest_reservations(
     batch: DataFrame,
     as_of: str | dt.datetime | None = None,
     overlap: str = "endpoints",
+    stays: DataFrame | None = None,
+    start_id: int | None = None,
 ) -> DataFrame:
     """Validate, price and admit booking requests. Cheap row rules run first, then key
     lookups, then availability against stored stays, then first-come-first-served
-    admission among the survivors."""
+    admission among the survivors.
+
+    ``stays`` may give the stored stays already reduced by
+    :func:`bookings.stay_intervals` (rows with equal intervals may repeat; their counts
+    add up), and ``start_id`` the largest id in use, so that a caller running many small
+    batches does not rescan the reservation table for them each time."""
     b = batch.dropDuplicates(["seq"]).select(
         "seq",
         empty_as_null("client_passport").alias("client_passport"),
@@ -158,12 +166,14 @@ def ingest_reservations(
         )
     b = b.withColumn("_pre", rule_list(flags))
     passing = b.where(F.col("_pre").isNull()).select("seq", "suite_number", "arrival", "departure")
-    verdict = bookings.admit_against(passing, bookings.stay_intervals(t.reservation), overlap)
+    stored = stays if stays is not None else bookings.stay_intervals(t.reservation)
+    verdict = bookings.admit_against(passing, stored, overlap)
     b = b.join(verdict.select("seq", F.col("accepted").alias("_admitted")), "seq", "left")
     rules = F.when(F.col("_admitted") == F.lit(False), F.lit("conflict")).otherwise(F.col("_pre"))
     b = b.withColumn("rules", rules).withColumn("accepted", F.col("rules").isNull())
     nights = F.datediff("departure", "arrival").cast("decimal(10,0)")
-    b = assign_ids(b, "seq", _max_id(t.reservation), where=F.col("accepted"))
+    first = start_id if start_id is not None else max_id(t.reservation)
+    b = assign_ids(b, "seq", first, where=F.col("accepted"))
     return b.select(
         "seq",
         "accepted",
@@ -277,7 +287,7 @@ def ingest_services(t: Tables, batch: DataFrame) -> DataFrame:
         "domain": F.col("_status").isNotNull() & ~F.col("_status").isin(*STATUSES),
     }
     s = s.withColumn("rules", rule_list(flags)).withColumn("accepted", F.col("rules").isNull())
-    s = assign_ids(s, "seq", _max_id(t.service), where=F.col("accepted"))
+    s = assign_ids(s, "seq", max_id(t.service), where=F.col("accepted"))
     small = F.col("_status").between(-32768, 32767)
     return s.select(
         "seq",
@@ -290,9 +300,12 @@ def ingest_services(t: Tables, batch: DataFrame) -> DataFrame:
     )
 
 
-def ingest_service_requests(t: Tables, batch: DataFrame, reservation: DataFrame | None = None) -> DataFrame:
+def ingest_service_requests(
+    t: Tables, batch: DataFrame, reservation: DataFrame | None = None, start_id: int | None = None
+) -> DataFrame:
     """Add service requests; the request date must fall within its stay, both end days
-    included. A service's status does not matter."""
+    included. A service's status does not matter. ``start_id`` is the largest request id
+    in use, when the caller already knows it."""
     q = batch.dropDuplicates(["seq"]).select(
         "seq", empty_as_null("service_request_date").alias("_date_text"), "service_id", "reservation_id"
     )
@@ -313,7 +326,8 @@ def ingest_service_requests(t: Tables, batch: DataFrame, reservation: DataFrame
         "outside_stay": F.col("_rid").isNotNull() & d.isNotNull() & ((d < F.col("_arr")) | (d > F.col("_dep"))),
     }
     q = q.withColumn("rules", rule_list(flags)).withColumn("accepted", F.col("rules").isNull())
-    q = assign_ids(q, "seq", _max_id(t.service_request), where=F.col("accepted"))
+    first = start_id if start_id is not None else max_id(t.service_request)
+    q = assign_ids(q, "seq", first, where=F.col("accepted"))
     return q.select("seq", "accepted", "rules", "id", "service_request_date", "service_id", "reservation_id")
 
 
@@ -449,7 +463,7 @@ def ingest_suite_types(batch: DataFrame, existing: Tables | None = None) -> Data
     passing = b.where(F.col("_pre").isNull())
     start = 0
     if existing is not None:
-        start = _max_id(existing.suite_type)
+        start = max_id(existing.suite_type)
         taken_names = existing.suite_type.select("name")
         taken_layouts = existing.suite_type_spec.select(*layout)
         blocked = passing.join(taken_names, "name", "left_semi").select("seq").unionByName(

@@ -93,10 +93,12 @@ def write_clustered(
     holds far more stays than any other room) over several files instead of one bucket,
     and sorted files give Parquet min/max statistics that let a filter on the key skip
     row groups."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    cols = [F.col(k) for k in keys]
+    # Without an explicit count, adaptive execution sizes the ranges to its advisory
+    # partition size, so file sizes follow the data rather than the cluster.
+    laid = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     (
-        df.repartitionByRange(n, *[F.col(k) for k in keys])
-        .sortWithinPartitions(*keys)
+        laid.sortWithinPartitions(*keys)
         .write.mode("errorifexists")
         .parquet(path)
     )
