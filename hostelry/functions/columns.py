@@ -19,7 +19,7 @@ def parse_date_text(col: Column | str) -> Column:
 
 
 def empty_as_null(col: Column | str) -> Column:
-    """The database stores an empty string as NULL; spaces alone are kept."""
+    """An empty string counts as NULL; spaces alone are kept."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 

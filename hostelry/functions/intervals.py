@@ -39,7 +39,7 @@ def contains_point(arrival: Column, departure: Column, day: Column) -> Column:
 
 
 def endpoints_clash(sa: Column, sd: Column, a: Column, d: Column) -> Column:
-    """The database's availability test: the stored stay [sa, sd] contains the new arrival
+    """The standard availability test: the stored stay [sa, sd] contains the new arrival
     or the new departure, ends included. A new stay that strictly encloses it passes."""
     return contains_point(sa, sd, a) | contains_point(sa, sd, d)
 

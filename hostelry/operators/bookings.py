@@ -1,7 +1,6 @@
 """Booking rules: pricing, availability, ordered admission and in-stay checks.
 
-The database enforced these with row triggers that ran one query per inserted row. Here
-each rule is one set-based job over a whole batch:
+Each rule is one set-based job over a whole batch, never a query per incoming row:
 
 * pricing is a join to the (bounded) room and category tables;
 * availability against stored stays is a blocked interval join against stays aggregated
@@ -128,7 +127,7 @@ def _days(df: DataFrame, lo: str, hi: str) -> Column:
 
 def _probe_days(df: DataFrame, overlap: str) -> DataFrame:
     """The days of each candidate that another stay must not cover: its two ends under the
-    database's rule, every day of the stay under the corrected rule."""
+    standard rule, every day of the stay under the corrected rule."""
     if overlap == "endpoints":
         day = F.explode(F.array_distinct(F.array(F.col("arrival"), F.col("departure"))))
     else:

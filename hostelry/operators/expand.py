@@ -1,4 +1,4 @@
-"""Bulk generators: the database's seeding loops as set-based jobs."""
+"""Bulk generators: seeding loops as set-based jobs."""
 
 from __future__ import annotations
 

@@ -1,7 +1,7 @@
-"""Validated writes: the insert procedures and triggers of the database, batch-wise.
+"""Validated writes: inserts with all of their checks, batch-wise.
 
-Each ingest dedupes redelivered copies of a ``seq``, turns empty strings into NULL (the
-database stores them so), evaluates every rule of the target table as a column, runs the
+Each ingest dedupes redelivered copies of a ``seq``, turns empty strings into NULL (they
+count as missing), evaluates every rule of the target table as a column, runs the
 key and order-dependent rules as joins, and gives accepted rows new ids in ``seq`` order.
 The result keeps one row per input ``seq`` with ``accepted`` and the sorted, comma-separated
 ``rules`` that failed, so accepted plus rejected always equals the input."""
@@ -24,7 +24,7 @@ from hostelry.functions import (
     violated,
 )
 from hostelry.operators import bookings
-from hostelry.operators.quality import first_seen, layout_consistent, status_number
+from hostelry.operators.quality import first_seen, status_number
 from hostelry.schema import (
     EMAIL_PATTERN,
     MONEY,

@@ -1,4 +1,4 @@
-"""Integrity rules of the booking database as validation jobs.
+"""Integrity rules of the hotel tables as validation jobs.
 
 Parquet has no NOT NULL, CHECK, UNIQUE or FOREIGN KEY enforcement, so each rule becomes a
 column expression (row rules) or a join (key rules). Every check returns
@@ -62,7 +62,7 @@ def _is_text(df: DataFrame, column: str) -> bool:
 
 
 def check_not_null(frames: dict[str, DataFrame]) -> DataFrame:
-    """Required values that are NULL, or the empty string (which the database stores as
+    """Required values that are NULL, or the empty string (which counts as
     NULL); spaces alone are a value."""
     parts = []
     for name in _present(frames, REQUIRED):

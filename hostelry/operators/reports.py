@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostelry.functions import as_of_literal, at_midnight, full_name, like
@@ -156,7 +156,7 @@ def find_client_of_request(t: Tables, probes: DataFrame) -> DataFrame:
 
 
 def arrival_status(t: Tables, as_of: str | dt.datetime = DEFAULT_AS_OF, corrected: bool = False) -> DataFrame:
-    """One sentence per stay. As the database computes it, the in-house branch can never
+    """One sentence per stay. In the standard wording the in-house branch can never
     hold and the past phrase lacks its leading space; ``corrected`` fixes both."""
     r, c = t.reservation, t.client
     now = as_of_literal(as_of)
@@ -396,10 +396,6 @@ def first_suites(t: Tables, n: int = 2) -> DataFrame:
     return first_rows(t.suite, n, "suite_number")
 
 
-def _spark(t: Tables) -> SparkSession:
-    return t.suite.sparkSession
-
-
 def occupancy_by_floor_and_month(t: Tables) -> DataFrame:
     """Room-nights sold per floor and calendar month against the room-nights the floor
     offers (its stored rooms times the days of the month). Stays are cut at month

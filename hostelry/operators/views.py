@@ -1,4 +1,4 @@
-"""The database's joined views, as lazy DataFrames.
+"""The joined views of the hotel tables, as lazy DataFrames.
 
 Dimension sides (categories, layouts, rooms, services) are small and bounded: Catalyst's
 size estimate and adaptive execution broadcast them, and fall back to a shuffle join if a

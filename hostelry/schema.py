@@ -1,6 +1,6 @@
 """Declared schemas of the seven stored hotel tables and the five incoming feeds.
 
-Every rule that the booking database declares in its DDL is kept here as data, so
+Every rule declared for the tables is kept here as data, so
 validation jobs (``hostelry.operators.quality``) and ingest jobs read one source of truth.
 """
 
@@ -131,7 +131,7 @@ KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.
 for _feed in FEEDS:
     KEYS[_feed] = "seq"
 
-# Declared widths in bytes (VARCHAR2 byte semantics), per table and column.
+# Declared widths in UTF-8 bytes, per table and column.
 _CLIENT_WIDTHS = {
     "passport_number": 16,
     "first_name": 32,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from hostelry.plans.oracle import reference_sql
+from hostelry.plans.expected import reference_sql
 from tests.conftest import assert_same_rows, data_root
 
 from hostelry.plans import catalog
