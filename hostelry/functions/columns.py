@@ -33,7 +33,7 @@ def missing(col: Column | str, is_text: bool = True) -> Column:
 
 
 def byte_length(col: Column | str) -> Column:
-    """Length in UTF-8 bytes, as VARCHAR2 widths are declared."""
+    """Length in UTF-8 bytes, the unit in which text widths are declared."""
     return F.octet_length(F.col(col) if isinstance(col, str) else col)
 
 
