@@ -61,66 +61,54 @@ def _is_text(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, T.StringType)
 
 
-def check_not_null(frames: dict[str, DataFrame]) -> DataFrame:
-    """Required values that are NULL, or the empty string (which counts as
-    NULL); spaces alone are a value."""
-    parts = []
-    for name in _present(frames, REQUIRED):
-        df = frames[name]
-        flags = {f"not_null:{c}": missing(c, _is_text(df, c)) for c in REQUIRED[name]}
-        parts.append(violations(df, name, flags))
-    return _union(parts)
+def not_null_flags(name: str, df: DataFrame) -> dict[str, Column]:
+    """Required values that are NULL, or the empty string (which counts as NULL); spaces
+    alone are a value."""
+    return {f"not_null:{c}": missing(c, _is_text(df, c)) for c in REQUIRED.get(name, [])}
 
 
-def check_lengths(frames: dict[str, DataFrame]) -> DataFrame:
+def length_flags(name: str, df: DataFrame | None = None) -> dict[str, Column]:
     """Text longer than its declared width in UTF-8 bytes; nothing is trimmed."""
-    parts = []
-    for name in _present(frames, WIDTHS):
-        flags = {
-            f"length:{c}": F.coalesce(byte_length(c) > width, F.lit(False))
-            for c, width in WIDTHS[name].items()
-        }
-        parts.append(violations(frames[name], name, flags))
-    return _union(parts)
+    return {
+        f"length:{c}": F.coalesce(byte_length(c) > width, F.lit(False))
+        for c, width in WIDTHS.get(name, {}).items()
+    }
 
 
-def contact_flags() -> dict[str, Column]:
+def contact_flags(name: str = "client", df: DataFrame | None = None) -> dict[str, Column]:
+    """Phones must be an optional plus and digits; emails local@label.rest. NULL passes."""
+    if name not in ("client", "guest_batch"):
+        return {}
     return {
         "format:phone_number": violated(F.col("phone_number").rlike(PHONE_PATTERN)),
         "format:email": violated(F.col("email").rlike(EMAIL_PATTERN)),
     }
 
 
-def check_contact_formats(frames: dict[str, DataFrame]) -> DataFrame:
-    """Phones must be an optional plus and digits; emails local@label.rest. NULL passes."""
-    parts = [violations(frames[n], n, contact_flags()) for n in _present(frames, ["client", "guest_batch"])]
-    return _union(parts)
-
-
 def status_number(text: Column) -> Column:
     """Status text converted to a whole number, ignoring surrounding spaces; NULL when the
     text is not a whole number."""
     return F.trim(text).try_cast("bigint")
 
 
-def check_domains(frames: dict[str, DataFrame]) -> DataFrame:
+def domain_flags(name: str, df: DataFrame | None = None) -> dict[str, Column]:
     """Values outside their allowed set, compared exactly (case and spaces count)."""
+    payment = {"domain:payment_option": violated(F.col("payment_option").isin(*PAYMENT_OPTIONS))}
     rules = {
         "suite_type_spec": {"domain:suite_variant": violated(F.col("suite_variant").isin(*SUITE_VARIANTS))},
         "suite": {"domain:suite_status": violated(F.col("suite_status").isin(*STATUSES))},
         "service": {"domain:service_status": violated(F.col("service_status").isin(*STATUSES))},
-        "reservation": {"domain:payment_option": violated(F.col("payment_option").isin(*PAYMENT_OPTIONS))},
-        "booking_batch": {"domain:payment_option": violated(F.col("payment_option").isin(*PAYMENT_OPTIONS))},
+        "reservation": payment,
+        "booking_batch": payment,
         "service_batch": {
             "domain:service_status": F.col("service_status").isNotNull()
             & F.coalesce(~status_number(F.col("service_status")).isin(*STATUSES), F.lit(True))
         },
     }
-    parts = [violations(frames[n], n, rules[n]) for n in _present(frames, rules)]
-    return _union(parts)
+    return rules.get(name, {})
 
 
-def range_flags(name: str) -> dict[str, Column]:
+def range_flags(name: str, df: DataFrame | None = None) -> dict[str, Column]:
     if name == "suite_type":
         return {
             "range:capacity": violated(F.col("capacity") > 0),
@@ -138,33 +126,68 @@ def range_flags(name: str) -> dict[str, Column]:
     return {}
 
 
-def check_ranges(frames: dict[str, DataFrame]) -> DataFrame:
-    names = _present(frames, ["suite_type", "suite_type_spec", "suite"])
-    return _union([violations(frames[n], n, range_flags(n)) for n in names])
-
-
 def layout_consistent() -> Column:
     """A ROOM has one room, an APARTMENT more than one; both at least one bed."""
     v, beds, rooms = F.col("suite_variant"), F.col("beds_count"), F.col("rooms_count")
     return ((v == "ROOM") & (beds >= 1) & (rooms == 1)) | ((v == "APARTMENT") & (beds >= 1) & (rooms > 1))
 
 
-def check_row_consistency(frames: dict[str, DataFrame]) -> DataFrame:
+def consistency_flags(name: str, df: DataFrame | None = None) -> dict[str, Column]:
+    if name == "suite_type_spec":
+        return {"consistency:suite_variant": violated(layout_consistent())}
+    if name == "reservation":
+        return {"consistency:arrival": violated(F.col("arrival") < F.col("departure"))}
+    if name == "booking_batch":
+        return {"consistency:arrival": violated(parse_date_text("arrival") < parse_date_text("departure"))}
+    return {}
+
+
+def _row_check(frames: dict[str, DataFrame], flag_builder) -> DataFrame:
     parts = []
-    if "suite_type_spec" in frames:
-        parts.append(
-            violations(frames["suite_type_spec"], "suite_type_spec", {"consistency:suite_variant": violated(layout_consistent())})
-        )
-    if "reservation" in frames:
-        parts.append(
-            violations(frames["reservation"], "reservation", {"consistency:arrival": violated(F.col("arrival") < F.col("departure"))})
-        )
-    if "booking_batch" in frames:
-        a, d = parse_date_text("arrival"), parse_date_text("departure")
-        parts.append(violations(frames["booking_batch"], "booking_batch", {"consistency:arrival": violated(a < d)}))
+    for name, df in frames.items():
+        flags = flag_builder(name, df)
+        if flags:
+            parts.append(violations(df, name, flags))
+    if not parts:
+        return next(iter(frames.values())).sparkSession.createDataFrame([], VIOLATION_SCHEMA)
     return _union(parts)
 
 
+def check_not_null(frames: dict[str, DataFrame]) -> DataFrame:
+    return _row_check(frames, not_null_flags)
+
+
+def check_lengths(frames: dict[str, DataFrame]) -> DataFrame:
+    return _row_check(frames, length_flags)
+
+
+def check_contact_formats(frames: dict[str, DataFrame]) -> DataFrame:
+    return _row_check(frames, contact_flags)
+
+
+def check_domains(frames: dict[str, DataFrame]) -> DataFrame:
+    return _row_check(frames, domain_flags)
+
+
+def check_ranges(frames: dict[str, DataFrame]) -> DataFrame:
+    return _row_check(frames, range_flags)
+
+
+def check_row_consistency(frames: dict[str, DataFrame]) -> DataFrame:
+    return _row_check(frames, consistency_flags)
+
+
+ROW_RULES = (not_null_flags, length_flags, contact_flags, domain_flags, range_flags, consistency_flags)
+
+
+def row_rule_flags(name: str, df: DataFrame) -> dict[str, Column]:
+    """Every row rule of one table, to be evaluated in a single scan."""
+    flags: dict[str, Column] = {}
+    for builder in ROW_RULES:
+        flags.update(builder(name, df))
+    return flags
+
+
 def first_seen(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     """Rows whose key already appeared in a row with smaller ``order``. The first
     occurrence comes from an aggregate, so a hot key is reduced map-side rather than
@@ -244,11 +267,15 @@ CHECKS = (
 
 
 def audit_stored_tables(frames: dict[str, DataFrame]) -> DataFrame:
-    """Every rule violation in the stored tables, plus requests dated outside their stay."""
+    """Every rule violation in the stored tables, plus requests dated outside their stay.
+
+    All row rules of a table are evaluated in one scan of it; the key rules are joins and
+    aggregates; the union is made distinct once."""
     from hostelry.operators.bookings import stored_requests_outside_stay
 
     stored = {n: df for n, df in frames.items() if n not in FEEDS}
-    parts = [check(stored) for check in CHECKS]
+    parts = [violations(df, name, row_rule_flags(name, df)) for name, df in stored.items()]
+    parts += [check_primary_keys(stored), check_unique_keys(stored), check_foreign_keys(stored)]
     outside = stored_requests_outside_stay(stored["service_request"], stored["reservation"])
     parts.append(
         outside.select(F.lit("service_request").alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("outside_stay").alias("rule"))
