@@ -56,3 +56,17 @@ def test_long_chain_falls_back_to_the_walk(spark, overlap):
     df = spark.createDataFrame(data, "seq long, suite_number int, arrival date, departure date")
     got = {r.seq: r.accepted for r in bookings.admit(df, overlap, max_rounds=2).collect()}
     assert got == sequential(data, overlap)
+
+
+def test_one_hot_room_matches_the_walk(spark):
+    # Two thousand made-up requests for one room in random order.
+    rng = random.Random(7)
+    seqs = rng.sample(range(1, 100_000), 2000)
+    data = []
+    for s in seqs:
+        a = rng.randrange(0, 400)
+        data.append((s, 1001, d(1) + dt.timedelta(days=a), d(1) + dt.timedelta(days=a + rng.randrange(1, 8))))
+    df = spark.createDataFrame(data, "seq long, suite_number int, arrival date, departure date")
+    for overlap in ("endpoints", "closed"):
+        got = {r.seq: r.accepted for r in bookings.admit(df, overlap, max_rounds=8).collect()}
+        assert got == sequential(data, overlap)
