@@ -449,3 +449,29 @@ def overbooked_nights(t: Tables) -> DataFrame:
         F.explode(F.sequence(F.col("day"), F.date_sub(F.col("until"), 1))).alias("night"),
         F.col("in_house").cast("bigint").alias("stays"),
     )
+
+
+def monthly_revenue(t: Tables) -> DataFrame:
+    """Per calendar month: stays arriving and their booked amounts, service requests dated
+    in the month and their value at current service prices, and the two together. Both
+    facts are reduced to months (a bounded calendar) before they meet."""
+    r = t.reservation
+    stays = r.groupBy(F.trunc("arrival", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("sum").alias("booked")
+    )
+    q, s = t.service_request, t.service
+    priced = q.join(s, q["service_id"] == s["id"], "left")
+    services = priced.groupBy(F.trunc(q["service_request_date"], "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(s["service_price"]).alias("services")
+    )
+    out = stays.join(services, "month", "full")
+    booked = F.coalesce(F.col("booked"), F.lit(0)).cast("decimal(28,4)")
+    served = F.coalesce(F.col("services"), F.lit(0)).cast("decimal(28,4)")
+    return out.where(F.col("month").isNotNull()).select(
+        "month",
+        F.coalesce("stays", F.lit(0)).cast("bigint").alias("stays"),
+        booked.alias("booked_total"),
+        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+        served.alias("services_total"),
+        (booked + served).cast("decimal(28,4)").alias("total"),
+    )

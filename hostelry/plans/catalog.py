@@ -33,6 +33,7 @@ JOBS = {
         "service_request_view",
         "occupancy_by_floor_and_month",
         "overbooked_nights",
+        "monthly_revenue",
     ]
 }
 JOBS.update(

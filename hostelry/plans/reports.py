@@ -112,3 +112,7 @@ def occupancy_by_floor_and_month(spark: SparkSession, root: str) -> DataFrame:
 
 def overbooked_nights(spark: SparkSession, root: str) -> DataFrame:
     return reports.overbooked_nights(load_tables(spark, root))
+
+
+def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_revenue(load_tables(spark, root))
