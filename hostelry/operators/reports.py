@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostelry.functions import as_of_literal, at_midnight, full_name, like
+from hostelry.functions import as_of_literal, at_midnight, full_name
+from hostelry.functions.matching import like_matches
 from hostelry.schema import MONEY, Tables
 
 DEFAULT_AS_OF = "2024-06-15 12:00:00"
@@ -41,12 +42,13 @@ def count_suites_of_type(t: Tables, patterns: list[str]) -> DataFrame:
     """For each category name pattern: rooms of the one matching category out of all rooms."""
     spark = t.suite.sparkSession
     probes = spark.createDataFrame([(p,) for p in dict.fromkeys(patterns)], "pattern string")
-    y = t.suite_type
-    matches = (
-        probes.join(F.broadcast(y), like(y["name"], probes["pattern"]), "left")
+    y = t.suite_type.select("id", "name")
+    found = (
+        like_matches(probes, "pattern", y, "name")
         .groupBy("pattern")
-        .agg(F.count(y["id"]).alias("n_types"), F.min(y["id"]).alias("type_id"))
+        .agg(F.count("id").alias("n_types"), F.min("id").alias("type_id"))
     )
+    matches = probes.join(found, "pattern", "left").na.fill(0, ["n_types"])
     per_type = t.suite.groupBy("suite_type_id").agg(F.count(F.lit(1)).alias("rooms"))
     total = t.suite.agg(F.count(F.lit(1)).alias("all_rooms")).withColumn("_one", F.lit(1))
     out = (
@@ -85,13 +87,14 @@ def find_client_of_request(t: Tables, probes: DataFrame) -> DataFrame:
     """For each (service_pattern, request_date): the one guest who ordered the one service
     matching the pattern on that day. Each step must find exactly one row."""
     p = probes.select("service_pattern", "request_date").distinct()
-    s = t.service
+    s = t.service.select("id", "service_name")
     patterns = p.select("service_pattern").distinct()
-    svc = (
-        patterns.join(F.broadcast(s), like(s["service_name"], patterns["service_pattern"]), "left")
+    found = (
+        like_matches(patterns, "service_pattern", s, "service_name")
         .groupBy("service_pattern")
-        .agg(F.count(s["id"]).alias("n_services"), F.min(s["id"]).alias("service_id"))
+        .agg(F.count("id").alias("n_services"), F.min("id").alias("service_id"))
     )
+    svc = patterns.join(found, "service_pattern", "left").na.fill(0, ["n_services"])
     req = t.service_request.groupBy("service_id", "service_request_date").agg(
         F.count(F.lit(1)).alias("n_requests"), F.min("reservation_id").alias("reservation_id")
     )
