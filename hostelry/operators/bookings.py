@@ -172,7 +172,9 @@ def _walk(rows: pd.DataFrame, overlap: str) -> pd.DataFrame:
     return pd.DataFrame({"seq": rows["seq"].to_numpy(), "accepted": verdict})
 
 
-def admit(candidates: DataFrame, overlap: str = "endpoints", max_rounds: int = 48) -> DataFrame:
+def admit(
+    candidates: DataFrame, overlap: str = "endpoints", max_rounds: int = 48, materialised: bool = False
+) -> DataFrame:
     """First come, first served among ``candidates`` (seq, suite_number, arrival,
     departure, with arrival <= departure) in ascending seq: a request is refused when an
     earlier *accepted* request of the same room clashes with it. Refused requests block
@@ -183,13 +185,16 @@ def admit(candidates: DataFrame, overlap: str = "endpoints", max_rounds: int = 4
     that a newly accepted one blocks. Both tests use per-(room, day) minima of seq, so a
     room with a third of all requests is spread over its days instead of one task. The
     greedy order is preserved exactly. Requests still undecided after ``max_rounds``
-    (only long chains of mutual clashes) are finished by a sequential walk per room."""
+    (only long chains of mutual clashes) are finished by a sequential walk per room.
+    ``materialised`` says that ``candidates`` is already checkpointed or read from files."""
     spark = candidates.sparkSession
     from hostelry.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
     cols = ["seq", "suite_number", "arrival", "departure"]
-    pending = candidates.select(*cols).checkpoint()
+    pending = candidates.select(*cols)
+    if not materialised:
+        pending = pending.checkpoint()
     decided = []
     for _ in range(max_rounds):
         if pending.isEmpty():
@@ -255,7 +260,7 @@ def admit_against(
     counts = stored_counts if stored_counts is not None else conflict_counts(candidates, stays, overlap)
     flagged = candidates.join(counts.select("seq", "conflict_count"), "seq", "left").checkpoint()
     free = flagged.where(F.col("conflict_count").isNull()).select("seq", "suite_number", "arrival", "departure")
-    verdict = admit(free, overlap)
+    verdict = admit(free, overlap, materialised=True)
     return flagged.join(verdict, "seq", "left").select(
         "seq", "suite_number", "arrival", "departure", F.coalesce("accepted", F.lit(False)).alias("accepted")
     )
