@@ -393,11 +393,12 @@ def ingest_suites(t: Tables, batch: DataFrame) -> DataFrame:
     return s.select("seq", "accepted", "rules", "suite_number", "suite_type_id", F.col("suite_status").cast("smallint"))
 
 
-def admit_unique(rows: DataFrame, key_sets: list[list[str]], max_rounds: int = 64) -> DataFrame:
+def admit_unique(rows: DataFrame, key_sets: list[list[str]]) -> DataFrame:
     """Accept rows in ascending seq unless an earlier *accepted* row shares any of the
     unique keys. Runs in parallel rounds: a row is accepted when it has the smallest seq
     among undecided rows on every one of its keys; rows sharing a key with a newly
-    accepted row are refused. Returns (seq, accepted)."""
+    accepted row are refused. The undecided row with the smallest seq is always accepted,
+    so every round makes progress and the loop ends. Returns (seq, accepted)."""
     from hostelry.session import ensure_checkpoint_dir
 
     spark = rows.sparkSession
@@ -405,9 +406,7 @@ def admit_unique(rows: DataFrame, key_sets: list[list[str]], max_rounds: int = 6
     cols = sorted({c for ks in key_sets for c in ks})
     pending = rows.select("seq", *cols).checkpoint()
     decided = []
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         marked = pending
         for i, ks in enumerate(key_sets):
             present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ks])
@@ -428,8 +427,6 @@ def admit_unique(rows: DataFrame, key_sets: list[list[str]], max_rounds: int = 6
         decided.append(roots.select("seq", F.lit(True).alias("accepted")))
         decided.append(refused.select("seq", F.lit(False).alias("accepted")))
         pending = rest.join(refused, "seq", "left_anti").checkpoint()
-    if not pending.isEmpty():
-        raise RuntimeError("unique-key admission did not settle; raise max_rounds")
     out = decided[0] if decided else spark.createDataFrame([], "seq long, accepted boolean")
     for part in decided[1:]:
         out = out.unionByName(part)
