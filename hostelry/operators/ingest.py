@@ -532,7 +532,9 @@ def delete_unreferenced(t: Tables, name: str, keys: DataFrame) -> tuple[DataFram
     key_col, children = CHILDREN[name]
     parent = t.get(name)
     key_type = parent.schema[key_col].dataType
-    k = keys.select(F.col("key").cast(key_type).alias(key_col)).distinct()
+    k = keys.select(
+        F.col("key").cast("string").alias("_text"), F.col("key").cast("string").try_cast(key_type).alias(key_col)
+    ).distinct()
     present = _keys(parent, key_col, "_present")
     counts = None
     for child, column in children:
@@ -546,7 +548,7 @@ def delete_unreferenced(t: Tables, name: str, keys: DataFrame) -> tuple[DataFram
     outcome = F.when(F.col("_present").isNull(), "not_found").when(n > 0, "blocked").otherwise("deleted")
     o = o.select(
         F.lit(name).alias("table_name"),
-        F.col(key_col).cast("string").alias("key_value"),
+        F.col("_text").alias("key_value"),
         outcome.alias("outcome"),
         n.alias("children"),
         F.col(key_col).alias("_key"),

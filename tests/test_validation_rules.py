@@ -138,3 +138,17 @@ def test_stay_change_rules(spark):
     assert out[2].rules == "repeated_change"
     assert out[3].rules == "unknown_reservation"
     assert out[4].rules == "conflict"
+
+
+def test_delete_reports_blocked_missing_and_unreadable_keys(spark):
+    t = hotel(
+        spark,
+        stays=[stay(1, d(1), d(5))],
+        service=[(7, "Breakfast", Decimal("15.0000"), 1), (8, "Spa", Decimal("30.0000"), 1)],
+        service_request=[(1, d(2), 7, 1)],
+    )
+    keys = spark.createDataFrame([("7",), ("8",), ("9",), ("x",), ("8",)], "key string")
+    outcome, remaining = ingest.delete_unreferenced(t, "service", keys)
+    got = {r.key_value: (r.outcome, r.children) for r in outcome.collect()}
+    assert got == {"7": ("blocked", 1), "8": ("deleted", 0), "9": ("not_found", 0), "x": ("not_found", 0)}
+    assert sorted(r.id for r in remaining.collect()) == [7]
