@@ -177,6 +177,8 @@ def load_hotel_tables(spark: SparkSession, root: str) -> DataFrame:
     """Read the seven tables with their declared schemas (a mismatch fails the job),
     register them and the nine views by name, and report the rows read per table."""
     t = load_tables(spark, root, verify=True)
+    for name in STORED_TABLES:
+        t.get(name)
     views.register_views(spark, t)
     counts = [
         t.get(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")

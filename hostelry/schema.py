@@ -6,7 +6,7 @@ validation jobs (``hostelry.operators.quality``) and ingest jobs read one source
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -215,22 +215,36 @@ FOREIGN_KEYS = (
 )
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The seven stored tables as lazy DataFrames."""
+    """The seven stored tables as lazy DataFrames.
 
-    client: DataFrame
-    suite_type: DataFrame
-    suite_type_spec: DataFrame
-    suite: DataFrame
-    service: DataFrame
-    reservation: DataFrame
-    service_request: DataFrame
+    Tables can be given directly, or read on first use through ``loader`` (a function of
+    the table name), so a job that touches two tables never opens the other five."""
+
+    __slots__ = ("_frames", "_loader")
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(STORED_TABLES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        if loader is None and len(frames) != len(STORED_TABLES):
+            raise TypeError(f"missing tables: {sorted(set(STORED_TABLES) - set(frames))}")
+        self._frames = dict(frames)
+        self._loader = loader
 
     def get(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in STORED_TABLES:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in STORED_TABLES:
+            return self.get(name)
+        raise AttributeError(name)
 
     def replace(self, **changes: DataFrame) -> "Tables":
-        values = {name: self.get(name) for name in STORED_TABLES}
-        values.update(changes)
-        return Tables(**values)
+        frames = dict(self._frames)
+        frames.update(changes)
+        return Tables(self._loader, **frames)

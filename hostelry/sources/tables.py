@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hostelry.schema import SCHEMAS, STORED_TABLES, Tables
+from hostelry.schema import SCHEMAS, Tables
 
 
 class SchemaMismatch(ValueError):
@@ -44,7 +44,9 @@ def read_feed(spark: SparkSession, root: str, name: str, verify: bool = True) ->
 
 
 def load_tables(spark: SparkSession, root: str, verify: bool = True) -> Tables:
-    return Tables(**{name: read_table(spark, root, name, verify) for name in STORED_TABLES})
+    """The seven stored tables under ``root``; each is read (and its schema checked) when a
+    job first uses it."""
+    return Tables(lambda name: read_table(spark, root, name, verify))
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
