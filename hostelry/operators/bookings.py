@@ -90,8 +90,8 @@ def conflict_counts(candidates: DataFrame, stays: DataFrame, overlap: str = "end
         # stay holding both is counted at the arrival only.
         s = s.where(F.col("_sa") <= F.col("_sd")).withColumn("_block", F.explode(span_blocks(F.col("_sa"), F.col("_sd"))))
         points = c.select(
-            "seq", "_suite", "_a", "_d", F.explode(F.array(F.col("_a"), F.col("_d"))).alias("_p")
-        ).dropDuplicates(["seq", "_p"]).withColumn("_block", block_of(F.col("_p")))
+            "seq", "_suite", "_a", "_d", F.explode(F.array_distinct(F.array(F.col("_a"), F.col("_d")))).alias("_p")
+        ).withColumn("_block", block_of(F.col("_p")))
         hits = points.join(s, ["_suite", "_block"], "inner").where(contains_point(F.col("_sa"), F.col("_sd"), F.col("_p")))
         first_point = (F.col("_p") == F.col("_a")) | ~contains_point(F.col("_sa"), F.col("_sd"), F.col("_a"))
         hits = hits.where(first_point)
