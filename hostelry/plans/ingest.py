@@ -125,20 +125,24 @@ def rejections_by_rule(spark: SparkSession, root: str, warehouse: str | None = N
         "request_batch": ingest.ingest_service_requests(t, read_feed(spark, root, "request_batch")),
         "service_batch": ingest.ingest_services(t, read_feed(spark, root, "service_batch")),
     }
+    # Each outcome has one row per distinct seq and names each failed rule once, so plain
+    # counts are counts of distinct rows.
     parts = []
     for feed, o in outcomes.items():
         o = materialise(o.select("seq", "rules"), f"{out}/outcome/{feed}")
-        total = o.agg(F.countDistinct("seq").alias("feed_rows")).withColumn("_one", F.lit(1))
+        rows = o.count()
         per = (
             o.where(F.col("rules").isNotNull())
-            .select("seq", F.explode(F.split("rules", ",")).alias("rule"))
+            .select(F.explode(F.split("rules", ",")).alias("rule"))
             .groupBy("rule")
-            .agg(F.countDistinct("seq").alias("rejected_rows"))
-            .withColumn("_one", F.lit(1))
+            .agg(F.count(F.lit(1)).alias("rejected_rows"))
         )
         parts.append(
-            per.join(total, "_one").select(
-                F.lit(feed).alias("feed"), "rule", F.col("rejected_rows").cast("bigint"), F.col("feed_rows").cast("bigint")
+            per.select(
+                F.lit(feed).alias("feed"),
+                "rule",
+                F.col("rejected_rows").cast("bigint"),
+                F.lit(rows).cast("bigint").alias("feed_rows"),
             )
         )
     return materialise(reduce(DataFrame.unionByName, parts), f"{out}/rejections_by_rule")
