@@ -12,7 +12,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from hostelry.plans.catalog import JOBS
+from hostelry.plans.catalog import JOBS, PURPOSES
 from hostelry.session import apply_recommended
 
 
@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(f"{name:40s} {PURPOSES.get(name, '')}" for name in sorted(JOBS)))
         return 0
     if args.job not in JOBS or not args.root:
         parser.error("give a job name from --list and the folder holding the tables")

@@ -96,3 +96,71 @@ JOBS.update(
         for name in ["stream_bookings", "stream_guests", "stream_service_requests", "stream_reservations_per_suite"]
     }
 )
+
+# What each job returns, in one line.
+PURPOSES = {
+    "reservations_per_suite": "stays per booked room with its category's capacity",
+    "count_suites_of_type": "for each category name pattern, rooms of the one matching category against all rooms",
+    "arrival_status": "one status sentence per stay, past or future, in the standard wording",
+    "arrival_status_corrected": "one status sentence per stay: past, in the hotel now, or future",
+    "first_suites": "the first rooms by room number",
+    "price_drift": "stays whose booked amount differs from today's rate times nights",
+    "suites_outside_catalogue": "rooms missing from the catalogue, with the reason and whether they can be priced",
+    "service_usage_by_service": "requests, first and last date and revenue per service",
+    "guest_stay_history": "stays, nights, booked total, first arrival and last departure per guest",
+    "suite_occupancy_by_month": "booked nights and stays per room and calendar month",
+    "booked_revenue_by_suite_type": "stays, nights and booked amount per category and arrival month",
+    "service_spend_per_reservation": "service requests, their value and the grand total per stay",
+    "daily_house_count": "arrivals, departures and guests in the house for every day",
+    "approx_distinct_guests_per_suite_type": "approximate distinct guests per category",
+    "approx_nights_quantiles": "approximate median, 90th and 99th percentile of stay length per category",
+    "client_view": "every guest with a full name",
+    "client_contacts": "the contact list shared with another team",
+    "suite_type_view": "each category with its layout",
+    "suite_view": "the room catalogue: floor, category, price and layout",
+    "reservation_client_view": "each stay with its guest's names and contacts",
+    "reservation_client_named_view": "each stay with its guest's full name and contacts",
+    "reservation_suite_view": "each stay with its room and the amount fixed at booking",
+    "reservation_total_view": "each stay with its room and a total at today's rate",
+    "service_request_view": "each service request with the service's name and price",
+    "occupancy_by_floor_and_month": "room-nights sold against room-nights offered per floor and month",
+    "overbooked_nights": "every room-night with more than one stay in the house",
+    "monthly_revenue": "booked amounts and service revenue per calendar month",
+    "price_reservations": "incoming booking requests priced at today's rate",
+    "booking_conflicts": "stored stays clashing with each request under the standard rule",
+    "booking_conflicts_closed": "stored stays overlapping each request, ends included",
+    "admit_bookings": "first-come-first-served admission under the standard rule",
+    "admit_bookings_closed": "first-come-first-served admission under the corrected rule",
+    "requests_outside_stay": "incoming service requests dated outside their stay",
+    "stored_requests_outside_stay": "stored service requests dated outside their stay",
+    "past_dated_bookings": "booking requests already in the past at a given moment",
+    "stored_double_bookings": "stored stays sharing their room with another, with shared nights",
+    "check_not_null": "missing required values in tables and feeds",
+    "check_lengths": "text longer than its declared width in bytes",
+    "check_contact_formats": "phone numbers and emails that break their formats",
+    "check_domains": "values outside their allowed sets",
+    "check_ranges": "numbers out of range in categories, layouts and rooms",
+    "check_row_consistency": "layouts that disagree with their room count; stays ending before they start",
+    "check_primary_keys": "repeated keys, and incoming passports already known",
+    "check_unique_keys": "categories sharing a name; layouts sharing variant, beds and rooms",
+    "check_foreign_keys": "references with no parent row",
+    "audit_stored_tables": "every rule violation in the stored tables, written as a table",
+    "ingest_bookings": "validated, priced and admitted booking feed appended to reservation",
+    "ingest_guests": "validated guest feed appended to client",
+    "ingest_service_requests": "validated request feed appended to service_request",
+    "ingest_services": "validated service feed appended to service",
+    "update_reservations": "stay changes applied to a new reservation snapshot",
+    "delete_suite_types": "categories removed, their rooms left without a category",
+    "delete_unreferenced": "parent rows deleted unless a child refers to them",
+    "rejections_by_rule": "rejected rows per feed and rule, written as a table",
+    "lookup_reservations": "the stored stay matching each incoming request",
+    "expand_suites": "a block of rooms for every category",
+    "expand_reservations": "every guest booked into each of the first rooms",
+    "expand_service_requests": "listed services ordered for every stay on one date",
+    "load_hotel_tables": "rows read per table, with tables and views registered by name",
+    "cluster_reservations_by_suite": "reservation and suite rewritten sorted by room and category",
+    "stream_bookings": "booking feed admitted continuously, same outcome as one batch",
+    "stream_guests": "guest feed registered continuously, same outcome as one batch",
+    "stream_service_requests": "request feed validated continuously, same outcome as one batch",
+    "stream_reservations_per_suite": "running reservation counts per room from a stream",
+}

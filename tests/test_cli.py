@@ -9,7 +9,8 @@ from tests.conftest import data_root
 
 def test_list_names_every_job(capsys):
     assert main(["--list"]) == 0
-    assert capsys.readouterr().out.split() == sorted(JOBS)
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == sorted(JOBS)
 
 
 def test_runs_a_job_into_a_folder(spark):
