@@ -18,7 +18,7 @@ def expand_suites(t: Tables, per_type: int = 3) -> DataFrame:
     ids = t.suite_type.select("id").distinct()
     blocks = ids.select("id", F.explode(F.sequence(F.lit(1), F.lit(per_type))).alias("_k"))
     return blocks.select(
-        (F.col("id") * 1000 + F.col("_k")).cast("int").alias("suite_number"),
+        (F.col("id") * 1000 + F.col("_k")).try_cast("int").alias("suite_number"),
         F.col("id").alias("suite_type_id"),
         F.lit(1).cast("smallint").alias("suite_status"),
     )
