@@ -29,11 +29,6 @@ def span_blocks(lo: Column, hi: Column) -> Column:
     return F.sequence(block_of(F.least(lo, hi)), block_of(F.greatest(lo, hi)))
 
 
-def days_between(lo: Column, hi: Column) -> Column:
-    """Every date from lo to hi inclusive (lo <= hi)."""
-    return F.sequence(lo, hi)
-
-
 def contains_point(arrival: Column, departure: Column, day: Column) -> Column:
     return (arrival <= day) & (day <= departure)
 
