@@ -34,6 +34,7 @@ JOBS = {
         "occupancy_by_floor_and_month",
         "overbooked_nights",
         "monthly_revenue",
+        "household_contacts",
     ]
 }
 JOBS.update(
@@ -126,6 +127,7 @@ PURPOSES = {
     "occupancy_by_floor_and_month": "room-nights sold against room-nights offered per floor and month",
     "overbooked_nights": "every room-night with more than one stay in the house",
     "monthly_revenue": "booked amounts and service revenue per calendar month",
+    "household_contacts": "guests linked by shared phone numbers or emails, grouped as households",
     "price_reservations": "incoming booking requests priced at today's rate",
     "booking_conflicts": "stored stays clashing with each request under the standard rule",
     "booking_conflicts_closed": "stored stays overlapping each request, ends included",

@@ -116,3 +116,7 @@ def overbooked_nights(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_revenue(load_tables(spark, root))
+
+
+def household_contacts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.household_contacts(load_tables(spark, root))
