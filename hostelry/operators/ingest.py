@@ -61,8 +61,12 @@ def _flag(condition: Column) -> Column:
 # Guests
 
 
-def ingest_clients(t: Tables, batch: DataFrame, as_of: str | dt.datetime) -> DataFrame:
-    """Register guests. Every row is stamped with ``as_of`` as its registration time."""
+def ingest_clients(
+    t: Tables, batch: DataFrame, as_of: str | dt.datetime, known_passports: DataFrame | None = None
+) -> DataFrame:
+    """Register guests. Every row is stamped with ``as_of`` as its registration time.
+    ``known_passports`` (one column ``passport_number``, repeats allowed) may stand in for
+    the stored guests, so a caller running many small batches keeps a reduced copy."""
     text_cols = [
         "passport_number",
         "first_name",
@@ -89,8 +93,9 @@ def ingest_clients(t: Tables, batch: DataFrame, as_of: str | dt.datetime) -> Dat
     g = g.withColumn("_pre", rule_list(flags))
     passing = g.where(F.col("_pre").isNull()).select("seq", "passport_number")
     repeats = first_seen(passing, "passport_number").where("_repeat").select("seq")
+    stored = known_passports if known_passports is not None else t.client
     known = passing.join(
-        _keys(t.client, "passport_number", "passport_number"), "passport_number", "left_semi"
+        _keys(stored, "passport_number", "passport_number"), "passport_number", "left_semi"
     ).select("seq")
     clash = repeats.unionByName(known).distinct().withColumn("_pk", F.lit(True))
     g = g.join(clash, "seq", "left")
