@@ -150,8 +150,22 @@ def _earliest_blocker(df: DataFrame, cover: DataFrame, overlap: str) -> DataFram
     return probes.join(cover, ["suite_number", "day"], "inner").groupBy("seq").agg(F.min("_cover").alias("_blocker"))
 
 
+def _with_islands(df: DataFrame) -> DataFrame:
+    """Tag each request with its island: a maximal run of consecutive days of its room
+    covered by the requests. Requests of different islands share no day, so they can never
+    block one another. Islands come from the distinct covered (room, day) values, at most
+    rooms times calendar days, and a window per room over at most one row per day."""
+    days = df.select("suite_number", _days(df, "arrival", "departure").alias("day")).distinct()
+    w = Window.partitionBy("suite_number").orderBy("day")
+    starts = F.coalesce(F.datediff(F.col("day"), F.lag("day").over(w)) > 1, F.lit(True)).cast("int")
+    islands = days.withColumn("_island", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return df.join(
+        islands.select("suite_number", F.col("day").alias("arrival"), "_island"), ["suite_number", "arrival"]
+    )
+
+
 def _walk(rows: pd.DataFrame, overlap: str) -> pd.DataFrame:
-    """Sequential first-come-first-served pass over one room's remaining requests."""
+    """Sequential first-come-first-served pass over the remaining requests of one island."""
     rows = rows.sort_values("seq")
     taken_a: list = []
     taken_d: list = []
@@ -185,7 +199,8 @@ def admit(
     that a newly accepted one blocks. Both tests use per-(room, day) minima of seq, so a
     room with a third of all requests is spread over its days instead of one task. The
     greedy order is preserved exactly. Requests still undecided after ``max_rounds``
-    (only long chains of mutual clashes) are finished by a sequential walk per room.
+    (only long chains of mutual clashes) are finished by a sequential walk per island of
+    consecutive covered days of a room.
     ``materialised`` says that ``candidates`` is already checkpointed or read from files."""
     spark = candidates.sparkSession
     from hostelry.session import ensure_checkpoint_dir
@@ -224,7 +239,7 @@ def admit(
         pending = state.where(F.col("_state") == "pending").select(*cols)
     else:
         if not pending.isEmpty():
-            walked = pending.groupBy("suite_number").applyInPandas(
+            walked = _with_islands(pending).groupBy("suite_number", "_island").applyInPandas(
                 lambda pdf: _walk(pdf, overlap), schema="seq long, accepted boolean"
             )
             decided.append(walked)

@@ -70,3 +70,15 @@ def test_one_hot_room_matches_the_walk(spark):
     for overlap in ("endpoints", "closed"):
         got = {r.seq: r.accepted for r in bookings.admit(df, overlap, max_rounds=8).collect()}
         assert got == sequential(data, overlap)
+
+
+@pytest.mark.parametrize("overlap", ["endpoints", "closed"])
+def test_walk_after_the_rounds_splits_rooms_into_islands(spark, overlap):
+    # Two separate chains in one room, forced past the rounds into the walk.
+    data = [(i, 1001, d(1) + dt.timedelta(days=2 * i), d(1) + dt.timedelta(days=2 * i + 2)) for i in range(8)]
+    data += [(100 + i, 1001, d(1) + dt.timedelta(days=200 + 2 * i), d(1) + dt.timedelta(days=202 + 2 * i)) for i in range(8)]
+    df = spark.createDataFrame(data, "seq long, suite_number int, arrival date, departure date")
+    islands = {r.seq: r._island for r in bookings._with_islands(df).collect()}
+    assert len(set(islands.values())) == 2
+    got = {r.seq: r.accepted for r in bookings.admit(df, overlap, max_rounds=1).collect()}
+    assert got == sequential(data, overlap)
