@@ -522,3 +522,30 @@ def household_contacts(t: Tables) -> DataFrame:
         .where(F.col("household_size") > 1)
         .select("passport_number", F.col("label").alias("household"), F.col("household_size").cast("bigint"))
     )
+
+
+def vacancy_gaps(t: Tables) -> DataFrame:
+    """Every run of consecutive nights a room stands empty between its first arrival and
+    its last departure. Per-room running totals over the days stays start or end give the
+    guests in the house between consecutive such days; the empty stretches are the runs.
+    A room's events are at most one row per calendar day, so no room is one big task."""
+    from pyspark.sql import Window
+
+    r = t.reservation.where(F.col("suite_number").isNotNull() & (F.col("arrival") < F.col("departure")))
+    events = (
+        r.select("suite_number", F.col("arrival").alias("day"), F.lit(1).alias("delta"))
+        .unionByName(r.select("suite_number", F.col("departure").alias("day"), F.lit(-1).alias("delta")))
+        .groupBy("suite_number", "day")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    w = Window.partitionBy("suite_number").orderBy("day")
+    stretches = events.withColumn(
+        "in_house", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("until", F.lead("day").over(w))
+    empty = stretches.where((F.col("in_house") == 0) & F.col("until").isNotNull())
+    return empty.select(
+        "suite_number",
+        F.col("day").alias("first_free_night"),
+        F.date_sub("until", 1).alias("last_free_night"),
+        F.datediff("until", "day").cast("bigint").alias("nights"),
+    )

@@ -35,6 +35,7 @@ JOBS = {
         "overbooked_nights",
         "monthly_revenue",
         "household_contacts",
+        "vacancy_gaps",
     ]
 }
 JOBS.update(
@@ -128,6 +129,7 @@ PURPOSES = {
     "overbooked_nights": "every room-night with more than one stay in the house",
     "monthly_revenue": "booked amounts and service revenue per calendar month",
     "household_contacts": "guests linked by shared phone numbers or emails, grouped as households",
+    "vacancy_gaps": "every run of empty nights of a room between its first and last stay",
     "price_reservations": "incoming booking requests priced at today's rate",
     "booking_conflicts": "stored stays clashing with each request under the standard rule",
     "booking_conflicts_closed": "stored stays overlapping each request, ends included",

@@ -120,3 +120,7 @@ def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def household_contacts(spark: SparkSession, root: str) -> DataFrame:
     return reports.household_contacts(load_tables(spark, root))
+
+
+def vacancy_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return reports.vacancy_gaps(load_tables(spark, root))
