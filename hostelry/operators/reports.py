@@ -549,3 +549,22 @@ def vacancy_gaps(t: Tables) -> DataFrame:
         F.date_sub("until", 1).alias("last_free_night"),
         F.datediff("until", "day").cast("bigint").alias("nights"),
     )
+
+
+def duplicate_guests(t: Tables) -> DataFrame:
+    """Guests registered under different passports with the same first name, last name and
+    birth date (exact text), with the number of passports sharing them. One aggregate per
+    (names, birth date) and a join back; no guest is paired with another."""
+    c = t.client.where(
+        F.col("passport_number").isNotNull()
+        & F.col("first_name").isNotNull()
+        & F.col("last_name").isNotNull()
+        & F.col("birth_date").isNotNull()
+    )
+    keys = ["first_name", "last_name", "birth_date"]
+    shared = c.groupBy(*keys).agg(F.countDistinct("passport_number").alias("passports")).where("passports > 1")
+    return (
+        c.join(shared, keys)
+        .select("passport_number", *keys, F.col("passports").cast("bigint"))
+        .distinct()
+    )

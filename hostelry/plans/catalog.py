@@ -36,6 +36,7 @@ JOBS = {
         "monthly_revenue",
         "household_contacts",
         "vacancy_gaps",
+        "duplicate_guests",
     ]
 }
 JOBS.update(
@@ -130,6 +131,7 @@ PURPOSES = {
     "monthly_revenue": "booked amounts and service revenue per calendar month",
     "household_contacts": "guests linked by shared phone numbers or emails, grouped as households",
     "vacancy_gaps": "every run of empty nights of a room between its first and last stay",
+    "duplicate_guests": "guests registered under several passports with the same names and birth date",
     "price_reservations": "incoming booking requests priced at today's rate",
     "booking_conflicts": "stored stays clashing with each request under the standard rule",
     "booking_conflicts_closed": "stored stays overlapping each request, ends included",

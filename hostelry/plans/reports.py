@@ -124,3 +124,7 @@ def household_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 def vacancy_gaps(spark: SparkSession, root: str) -> DataFrame:
     return reports.vacancy_gaps(load_tables(spark, root))
+
+
+def duplicate_guests(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_guests(load_tables(spark, root))

@@ -59,3 +59,15 @@ def test_chain_of_shared_contacts(spark):
     ])
     got = {r.passport_number: (r.household, r.household_size) for r in reports.household_contacts(t).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3)}
+
+
+def test_duplicate_registrations(spark):
+    # Made-up guests: two passports share names and birth date, a third differs by birth date.
+    t = hotel(spark, client=[
+        ("P1", "Ann", "Test", d(1, 1, 1980), "s", "s", "+1", "a@example.com", None),
+        ("P2", "Ann", "Test", d(1, 1, 1980), "s", "s", "+2", "b@example.com", None),
+        ("P3", "Ann", "Test", d(2, 1, 1980), "s", "s", "+3", "c@example.com", None),
+        ("P4", "ann", "Test", d(1, 1, 1980), "s", "s", "+4", "d@example.com", None),
+    ])
+    got = sorted((r.passport_number, r.passports) for r in reports.duplicate_guests(t).collect())
+    assert got == [("P1", 2), ("P2", 2)]
