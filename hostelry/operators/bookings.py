@@ -135,21 +135,6 @@ def _probe_days(df: DataFrame, overlap: str) -> DataFrame:
     return df.select("seq", "suite_number", day.alias("day"))
 
 
-def _cover_min(df: DataFrame) -> DataFrame:
-    """Smallest seq among the given stays covering each (room, day). The key space is
-    bounded by rooms times calendar days."""
-    return (
-        df.select("seq", "suite_number", _days(df, "arrival", "departure").alias("day"))
-        .groupBy("suite_number", "day")
-        .agg(F.min("seq").alias("_cover"))
-    )
-
-
-def _earliest_blocker(df: DataFrame, cover: DataFrame, overlap: str) -> DataFrame:
-    probes = _probe_days(df, overlap)
-    return probes.join(cover, ["suite_number", "day"], "inner").groupBy("seq").agg(F.min("_cover").alias("_blocker"))
-
-
 def _with_islands(df: DataFrame) -> DataFrame:
     """Tag each request with its island: a maximal run of consecutive days of its room
     covered by the requests. Requests of different islands share no day, so they can never
@@ -187,17 +172,18 @@ def _walk(rows: pd.DataFrame, overlap: str) -> pd.DataFrame:
 
 
 def admit(
-    candidates: DataFrame, overlap: str = "endpoints", max_rounds: int = 48, materialised: bool = False
+    candidates: DataFrame, overlap: str = "endpoints", max_rounds: int = 96, materialised: bool = False
 ) -> DataFrame:
     """First come, first served among ``candidates`` (seq, suite_number, arrival,
     departure, with arrival <= departure) in ascending seq: a request is refused when an
     earlier *accepted* request of the same room clashes with it. Refused requests block
     nothing. Returns (seq, accepted).
 
-    Each round accepts every undecided request that no earlier undecided request could
-    block (its earliest potential blocker is itself), then refuses the undecided requests
-    that a newly accepted one blocks. Both tests use per-(room, day) minima of seq, so a
-    room with a third of all requests is spread over its days instead of one task. The
+    Each round refuses the undecided requests that a request accepted in the previous
+    round blocks, and accepts every other undecided request that no earlier undecided
+    request could block (its earliest potential blocker is itself). Both tests use
+    per-(room, day) minima of seq, computed in one aggregate, so a room with a third of all
+    requests is spread over its days instead of one task. The
     greedy order is preserved exactly. Requests still undecided after ``max_rounds``
     (only long chains of mutual clashes) are finished by a sequential walk per island of
     consecutive covered days of a room.
@@ -211,35 +197,64 @@ def admit(
     if not materialised:
         pending = pending.checkpoint()
     decided = []
+    accepted_last = None
     for _ in range(max_rounds):
         if pending.isEmpty():
             break
-        blocker = _earliest_blocker(pending, _cover_min(pending), overlap)
-        marked = pending.join(blocker, "seq", "left").withColumn(
-            "_root", F.coalesce(F.col("_blocker") >= F.col("seq"), F.lit(True))
+        # One pass per round: the per-(room, day) minima of seq over the undecided requests
+        # and over the requests accepted in the previous round. A request covered at one of
+        # its probe days by an earlier request accepted last round is refused; otherwise it
+        # is accepted when no earlier undecided request covers its probe days.
+        both = pending.withColumn("_undecided", F.lit(True))
+        if accepted_last is not None:
+            both = both.unionByName(accepted_last.withColumn("_undecided", F.lit(False)))
+        cover = (
+            both.select("seq", "suite_number", "_undecided", _days(both, "arrival", "departure").alias("day"))
+            .groupBy("suite_number", "day")
+            .agg(
+                F.min(F.when(F.col("_undecided"), F.col("seq"))).alias("_open"),
+                F.min(F.when(~F.col("_undecided"), F.col("seq"))).alias("_taken"),
+            )
         )
-        roots = marked.where("_root").select(*cols)
-        rest = marked.where(~F.col("_root")).select(*cols)
-        hit = (
-            _earliest_blocker(rest, _cover_min(roots), overlap)
-            .where(F.col("_blocker") < F.col("seq"))
-            .select("seq", F.lit(True).alias("_refused"))
+        seen = (
+            _probe_days(pending, overlap)
+            .join(cover, ["suite_number", "day"], "inner")
+            .groupBy("seq")
+            .agg(F.min("_open").alias("_open"), F.min("_taken").alias("_taken"))
         )
-        # One checkpoint per round holds the round's whole decision.
-        state = marked.join(hit, "seq", "left").select(
-            *cols,
-            F.when(F.col("_root"), F.lit("accepted"))
-            .when(F.col("_refused"), F.lit("refused"))
+        decision = (
+            F.when(F.coalesce(F.col("_taken") < F.col("seq"), F.lit(False)), F.lit("refused"))
+            .when(F.coalesce(F.col("_open") >= F.col("seq"), F.lit(True)), F.lit("accepted"))
             .otherwise(F.lit("pending"))
-            .alias("_state"),
-        ).checkpoint()
+        )
+        # One checkpoint per round holds the round's whole decision.
+        state = pending.join(seen, "seq", "left").select(*cols, decision.alias("_state")).checkpoint()
         decided.append(
             state.where(F.col("_state") != "pending").select("seq", (F.col("_state") == "accepted").alias("accepted"))
         )
+        accepted_last = state.where(F.col("_state") == "accepted").select(*cols)
         pending = state.where(F.col("_state") == "pending").select(*cols)
     else:
+        if not pending.isEmpty() and accepted_last is None:
+            accepted_last = pending.limit(0)
         if not pending.isEmpty():
-            walked = _with_islands(pending).groupBy("suite_number", "_island").applyInPandas(
+            # Requests blocked by those accepted in the last round are refused first; the
+            # rest depend only on one another and are walked island by island.
+            taken = (
+                accepted_last.select("seq", "suite_number", _days(accepted_last, "arrival", "departure").alias("day"))
+                .groupBy("suite_number", "day")
+                .agg(F.min("seq").alias("_taken"))
+            )
+            blocked = (
+                _probe_days(pending, overlap)
+                .join(taken, ["suite_number", "day"], "inner")
+                .where(F.col("_taken") < F.col("seq"))
+                .select("seq")
+                .distinct()
+            )
+            decided.append(pending.join(blocked, "seq", "left_semi").select("seq", F.lit(False).alias("accepted")))
+            rest = pending.join(blocked, "seq", "left_anti")
+            walked = _with_islands(rest).groupBy("suite_number", "_island").applyInPandas(
                 lambda pdf: _walk(pdf, overlap), schema="seq long, accepted boolean"
             )
             decided.append(walked)
