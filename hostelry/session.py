@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,10 +24,14 @@ RECOMMENDED_CONF = {
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``."""
+    """The cluster-wide folder named by ``spark.checkpoint.dir``. A session whose driver and
+    executors are one process may leave it unset and gets a temporary folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        base = tempfile.mkdtemp(prefix="hostelry-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
