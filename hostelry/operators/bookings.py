@@ -5,14 +5,15 @@ Each rule is one set-based job over a whole batch, never a query per incoming ro
 * pricing is a join to the (bounded) room and category tables;
 * availability against stored stays is a blocked interval join against stays aggregated
   to distinct (room, arrival, departure) values, whose number is bounded by the calendar;
-* first-come-first-served admission among the batch itself runs in parallel rounds of a
-  greedy selection in ``seq`` order (see :func:`admit`), using per-(room, day) minima, so no
-  room's requests are ever gathered into one task.
+* first-come-first-served admission among the batch itself keeps the earliest request for
+  each room and dates, and walks each run of overlapping stays once (see :func:`admit`).
 """
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -121,149 +122,74 @@ def booking_conflicts(batch: DataFrame, reservation: DataFrame, overlap: str = "
 # Ordered admission
 
 
-def _days(df: DataFrame, lo: str, hi: str) -> Column:
-    return F.explode(F.sequence(F.col(lo), F.col(hi)))
+def _with_islands(stays: DataFrame) -> DataFrame:
+    """Number the islands of each room: runs of stays that share days with one another.
+    Stays of different islands never meet, so each island is decided apart. A new island
+    begins where the arrival lies past every departure so far."""
+    w = Window.partitionBy("suite_number").orderBy("arrival", "departure")
+    latest = F.max("departure").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("arrival") > latest, F.lit(True)).cast("int")
+    return stays.withColumn("_begins", begins).withColumn("_island", F.sum("_begins").over(w)).drop("_begins")
 
 
-def _probe_days(df: DataFrame, overlap: str) -> DataFrame:
-    """The days of each candidate that another stay must not cover: its two ends under the
-    standard rule, every day of the stay under the corrected rule."""
-    if overlap == "endpoints":
-        day = F.explode(F.array_distinct(F.array(F.col("arrival"), F.col("departure"))))
-    else:
-        day = _days(df, "arrival", "departure")
-    return df.select("seq", "suite_number", day.alias("day"))
-
-
-def _with_islands(df: DataFrame) -> DataFrame:
-    """Tag each request with its island: a maximal run of consecutive days of its room
-    covered by the requests. Requests of different islands share no day, so they can never
-    block one another. Islands come from the distinct covered (room, day) values, at most
-    rooms times calendar days, and a window per room over at most one row per day."""
-    days = df.select("suite_number", _days(df, "arrival", "departure").alias("day")).distinct()
-    w = Window.partitionBy("suite_number").orderBy("day")
-    starts = F.coalesce(F.datediff(F.col("day"), F.lag("day").over(w)) > 1, F.lit(True)).cast("int")
-    islands = days.withColumn("_island", F.sum(starts).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return df.join(
-        islands.select("suite_number", F.col("day").alias("arrival"), "_island"), ["suite_number", "arrival"]
-    )
+class _TakenDays:
+    """The days of one island that accepted stays cover, as separate stretches in order."""
 
+    def __init__(self) -> None:
+        self.starts: list[dt.date] = []
+        self.ends: list[dt.date] = []
 
-def _walk(rows: pd.DataFrame, overlap: str) -> pd.DataFrame:
-    """Sequential first-come-first-served pass over the remaining requests of one island."""
-    rows = rows.sort_values("seq")
-    taken_a: list = []
-    taken_d: list = []
-    verdict = []
-    for a, d in zip(rows["arrival"], rows["departure"]):
-        clash = False
-        for sa, sd in zip(taken_a, taken_d):
-            if overlap == "endpoints":
-                clash = (sa <= a <= sd) or (sa <= d <= sd)
-            else:
-                clash = a <= sd and d >= sa
-            if clash:
-                break
-        verdict.append(not clash)
-        if not clash:
-            taken_a.append(a)
-            taken_d.append(d)
-    return pd.DataFrame({"seq": rows["seq"].to_numpy(), "accepted": verdict})
-
-
-def admit(
-    candidates: DataFrame, overlap: str = "endpoints", max_rounds: int = 96, materialised: bool = False
-) -> DataFrame:
+    def _covers(self, day: dt.date) -> bool:
+        at = bisect.bisect_right(self.starts, day) - 1
+        return at >= 0 and self.ends[at] >= day
+
+    def take(self, arrival: dt.date, departure: dt.date, overlap: str) -> bool:
+        """Accept the stay unless it clashes with an accepted one."""
+        if self._covers(arrival) or self._covers(departure):
+            return False
+        first, last = bisect.bisect_left(self.starts, arrival), bisect.bisect_right(self.starts, departure)
+        if first < last and overlap == "closed":
+            return False
+        # Under the standard rule a stay may enclose accepted ones; they become one stretch.
+        self.starts[first:last], self.ends[first:last] = [arrival], [departure]
+        return True
+
+
+def admit(candidates: DataFrame, overlap: str = "endpoints") -> DataFrame:
     """First come, first served among ``candidates`` (seq, suite_number, arrival,
     departure, with arrival <= departure) in ascending seq: a request is refused when an
     earlier *accepted* request of the same room clashes with it. Refused requests block
     nothing. Returns (seq, accepted).
 
-    Each round refuses the undecided requests that a request accepted in the previous
-    round blocks, and accepts every other undecided request that no earlier undecided
-    request could block (its earliest potential blocker is itself). Both tests use
-    per-(room, day) minima of seq, computed in one aggregate, so a room with a third of all
-    requests is spread over its days instead of one task. The
-    greedy order is preserved exactly. Requests still undecided after ``max_rounds``
-    (only long chains of mutual clashes) are finished by a sequential walk per island of
-    consecutive covered days of a room.
-    ``materialised`` says that ``candidates`` is already checkpointed or read from files."""
-    spark = candidates.sparkSession
-    from hostelry.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    cols = ["seq", "suite_number", "arrival", "departure"]
-    pending = candidates.select(*cols)
-    if not materialised:
-        pending = pending.checkpoint()
-    decided = []
-    accepted_last = None
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
-        # One pass per round: the per-(room, day) minima of seq over the undecided requests
-        # and over the requests accepted in the previous round. A request covered at one of
-        # its probe days by an earlier request accepted last round is refused; otherwise it
-        # is accepted when no earlier undecided request covers its probe days.
-        both = pending.withColumn("_undecided", F.lit(True))
-        if accepted_last is not None:
-            both = both.unionByName(accepted_last.withColumn("_undecided", F.lit(False)))
-        cover = (
-            both.select("seq", "suite_number", "_undecided", _days(both, "arrival", "departure").alias("day"))
-            .groupBy("suite_number", "day")
-            .agg(
-                F.min(F.when(F.col("_undecided"), F.col("seq"))).alias("_open"),
-                F.min(F.when(~F.col("_undecided"), F.col("seq"))).alias("_taken"),
-            )
-        )
-        seen = (
-            _probe_days(pending, overlap)
-            .join(cover, ["suite_number", "day"], "inner")
-            .groupBy("seq")
-            .agg(F.min("_open").alias("_open"), F.min("_taken").alias("_taken"))
-        )
-        decision = (
-            F.when(F.coalesce(F.col("_taken") < F.col("seq"), F.lit(False)), F.lit("refused"))
-            .when(F.coalesce(F.col("_open") >= F.col("seq"), F.lit(True)), F.lit("accepted"))
-            .otherwise(F.lit("pending"))
-        )
-        # One checkpoint per round holds the round's whole decision.
-        state = pending.join(seen, "seq", "left").select(*cols, decision.alias("_state")).checkpoint()
-        decided.append(
-            state.where(F.col("_state") != "pending").select("seq", (F.col("_state") == "accepted").alias("accepted"))
-        )
-        accepted_last = state.where(F.col("_state") == "accepted").select(*cols)
-        pending = state.where(F.col("_state") == "pending").select(*cols)
-    else:
-        if not pending.isEmpty() and accepted_last is None:
-            accepted_last = pending.limit(0)
-        if not pending.isEmpty():
-            # Requests blocked by those accepted in the last round are refused first; the
-            # rest depend only on one another and are walked island by island.
-            taken = (
-                accepted_last.select("seq", "suite_number", _days(accepted_last, "arrival", "departure").alias("day"))
-                .groupBy("suite_number", "day")
-                .agg(F.min("seq").alias("_taken"))
-            )
-            blocked = (
-                _probe_days(pending, overlap)
-                .join(taken, ["suite_number", "day"], "inner")
-                .where(F.col("_taken") < F.col("seq"))
-                .select("seq")
-                .distinct()
-            )
-            decided.append(pending.join(blocked, "seq", "left_semi").select("seq", F.lit(False).alias("accepted")))
-            rest = pending.join(blocked, "seq", "left_anti")
-            walked = _with_islands(rest).groupBy("suite_number", "_island").applyInPandas(
-                lambda pdf: _walk(pdf, overlap), schema="seq long, accepted boolean"
-            )
-            decided.append(walked)
-    if not decided:
-        return spark.createDataFrame([], "seq long, accepted boolean")
-    out = decided[0]
-    for part in decided[1:]:
-        out = out.unionByName(part)
-    return out
+    Of all requests for the same room and dates only the earliest can be accepted, because
+    whatever blocks it blocks the others too. One aggregate keeps these, so what is left of
+    a room follows the calendar and not the number of requests. Each island of days is then
+    walked once in seq order, with a sorted lookup of the days taken so far."""
+    if overlap not in OVERLAP_RULES:
+        raise ValueError(f"overlap must be one of {OVERLAP_RULES}")
+    earliest = candidates.groupBy("suite_number", "arrival", "departure").agg(F.min("seq").alias("seq"))
+    order = ["suite_number", "_island"]
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, taken = None, _TakenDays()
+        for rows in batches:
+            accepted = []
+            for seq, room, island, arrival, departure in rows.itertuples(index=False):
+                if (room, island) != current:
+                    current, taken = (room, island), _TakenDays()
+                if taken.take(arrival, departure, overlap):
+                    accepted.append(seq)
+            yield pd.DataFrame({"seq": pd.Series(accepted, dtype="int64")})
+
+    accepted = (
+        _with_islands(earliest)
+        .select("seq", *order, "arrival", "departure")
+        .repartition(*order)
+        .sortWithinPartitions(*order, "seq")
+        .mapInPandas(walk, "seq bigint")
+        .withColumn("accepted", F.lit(True))
+    )
+    return candidates.select("seq").join(accepted, "seq", "left").select("seq", F.coalesce("accepted", F.lit(False)).alias("accepted"))
 
 
 def admit_bookings(batch: DataFrame, reservation: DataFrame, overlap: str = "endpoints") -> DataFrame:
@@ -290,7 +216,7 @@ def admit_against(
     counts = stored_counts if stored_counts is not None else conflict_counts(candidates, stays, overlap)
     flagged = candidates.join(counts.select("seq", "conflict_count"), "seq", "left").checkpoint()
     free = flagged.where(F.col("conflict_count").isNull()).select("seq", "suite_number", "arrival", "departure")
-    verdict = admit(free, overlap, materialised=True)
+    verdict = admit(free, overlap)
     return flagged.join(verdict, "seq", "left").select(
         "seq", "suite_number", "arrival", "departure", F.coalesce("accepted", F.lit(False)).alias("accepted")
     )

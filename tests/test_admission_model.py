@@ -54,7 +54,7 @@ def test_long_chain_falls_back_to_the_walk(spark, overlap):
     # A chain where each request clashes only with the previous one, in seq order.
     data = [(i, 1001, d(1) + dt.timedelta(days=2 * i), d(1) + dt.timedelta(days=2 * i + 2)) for i in range(12)]
     df = spark.createDataFrame(data, "seq long, suite_number int, arrival date, departure date")
-    got = {r.seq: r.accepted for r in bookings.admit(df, overlap, max_rounds=2).collect()}
+    got = {r.seq: r.accepted for r in bookings.admit(df, overlap).collect()}
     assert got == sequential(data, overlap)
 
 
@@ -68,7 +68,7 @@ def test_one_hot_room_matches_the_walk(spark):
         data.append((s, 1001, d(1) + dt.timedelta(days=a), d(1) + dt.timedelta(days=a + rng.randrange(1, 8))))
     df = spark.createDataFrame(data, "seq long, suite_number int, arrival date, departure date")
     for overlap in ("endpoints", "closed"):
-        got = {r.seq: r.accepted for r in bookings.admit(df, overlap, max_rounds=8).collect()}
+        got = {r.seq: r.accepted for r in bookings.admit(df, overlap).collect()}
         assert got == sequential(data, overlap)
 
 
@@ -80,5 +80,12 @@ def test_walk_after_the_rounds_splits_rooms_into_islands(spark, overlap):
     df = spark.createDataFrame(data, "seq long, suite_number int, arrival date, departure date")
     islands = {r.seq: r._island for r in bookings._with_islands(df).collect()}
     assert len(set(islands.values())) == 2
-    got = {r.seq: r.accepted for r in bookings.admit(df, overlap, max_rounds=1).collect()}
+    got = {r.seq: r.accepted for r in bookings.admit(df, overlap).collect()}
     assert got == sequential(data, overlap)
+
+
+def test_a_stay_without_an_end_in_sight_costs_one_row(spark):
+    rows = [(1, 7, dt.date(2024, 1, 5), dt.date(9999, 12, 31)), (2, 7, dt.date(2030, 1, 1), dt.date(2030, 1, 3)), (3, 7, dt.date(2024, 1, 1), dt.date(2024, 1, 4))]
+    df = spark.createDataFrame(rows, "seq long, suite_number int, arrival date, departure date")
+    for overlap in bookings.OVERLAP_RULES:
+        assert {r.seq: r.accepted for r in bookings.admit(df, overlap).collect()} == {1: True, 2: False, 3: True}
