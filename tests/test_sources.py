@@ -4,9 +4,11 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from hostelry.schema import SCHEMAS
+from hostelry.sources.tables import SchemaMismatch
 from hostelry.sources import append_rows, apply_defaults, read_table, table_path
 
 
@@ -33,3 +35,12 @@ def test_append_matches_columns_by_name_and_casts(spark):
     back = read_table(spark, root, "suite")
     assert back.schema == SCHEMAS["suite"]
     assert sorted(tuple(r) for r in back.collect()) == [(1001, 3, 1), (1001, 3, 1), (1002, 3, 2)]
+
+
+def test_one_file_with_other_columns_fails_the_read(spark, tmp_path):
+    good = spark.createDataFrame([], SCHEMAS["suite"])
+    folder = table_path(str(tmp_path), "suite")
+    good.repartition(1).write.parquet(folder)
+    good.withColumnRenamed("suite_status", "status").repartition(1).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "suite")
