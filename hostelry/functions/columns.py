@@ -8,14 +8,15 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date text arrives as ISO yyyy-MM-dd or day-first dotted d.M.yyyy (which also reads dd.MM.yyyy).
-DATE_FORMATS = ("yyyy-MM-dd", "d.M.yyyy")
+# Date text arrives as ISO yyyy-MM-dd or day-first dotted d.M.yyyy (which also reads
+# dd.MM.yyyy). The pattern keeps out signs, extra digits and longer years.
+DATE_FORMATS = {"yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}\z", "d.M.yyyy": r"^\d{1,2}\.\d{1,2}\.\d{4}\z"}
 
 
 def parse_date_text(col: Column | str) -> Column:
     """Read date text trimmed of spaces; impossible or unreadable text gives NULL."""
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in DATE_FORMATS])
+    return F.coalesce(*[F.when(text.rlike(pattern), F.try_to_date(text, fmt)) for fmt, pattern in DATE_FORMATS.items()])
 
 
 def empty_as_null(col: Column | str) -> Column:

@@ -87,8 +87,9 @@ def contact_flags(name: str = "client", df: DataFrame | None = None) -> dict[str
 
 def status_number(text: Column) -> Column:
     """Status text converted to a whole number, ignoring surrounding spaces; NULL when the
-    text is not a whole number."""
-    return F.trim(text).try_cast("bigint")
+    text is not a whole number. A number too long to store becomes -1, which is no status."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^[+-]?\d+\z"), F.coalesce(trimmed.try_cast("bigint"), F.lit(-1)))
 
 
 def domain_flags(name: str, df: DataFrame | None = None) -> dict[str, Column]:

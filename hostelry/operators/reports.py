@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostelry.functions import as_of_literal, at_midnight, full_name
+from hostelry.functions import as_of_literal, at_midnight, full_name, missing
+from hostelry.functions.components import connected_components
 from hostelry.functions.matching import like_matches
 from hostelry.schema import MONEY, Tables
 
@@ -482,40 +483,19 @@ def monthly_revenue(t: Tables) -> DataFrame:
 
 def household_contacts(t: Tables) -> DataFrame:
     """Guests linked by a shared phone number or email, directly or through other guests,
-    grouped into households named by their smallest passport.
-
-    Connected components by label propagation: every guest starts with its own passport as
-    label; each round every phone and every email takes the smallest label among its
-    guests (a partial aggregate, so a number shared by a third of all guests is reduced
-    map-side), and every guest takes the smallest label among its own and its contacts'.
-    No pairs of guests are formed. Labels only decrease, so rounds stop when none changes;
-    their number follows the longest chain of shared contacts. Only households of two or
-    more guests are returned."""
-    from hostelry.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(t.client.sparkSession)
-    g = t.client.where(F.col("passport_number").isNotNull()).select("passport_number", "phone_number", "email")
-    labels = g.select("passport_number").distinct().withColumn("label", F.col("passport_number")).checkpoint()
-    changed = 1
-    while changed:
-        tagged = g.join(labels, "passport_number")
-        by_phone = tagged.where(F.col("phone_number").isNotNull()).groupBy("phone_number").agg(
-            F.min("label").alias("_phone_label")
-        )
-        by_email = tagged.where(F.col("email").isNotNull()).groupBy("email").agg(F.min("label").alias("_email_label"))
-        reached = (
-            tagged.join(by_phone, "phone_number", "left")
-            .join(by_email, "email", "left")
-            .select(
-                "passport_number",
-                F.least("label", F.coalesce("_phone_label", "label"), F.coalesce("_email_label", "label")).alias("_new"),
-            )
-            .groupBy("passport_number")
-            .agg(F.min("_new").alias("_new"))
-        )
-        step = labels.join(reached, "passport_number").checkpoint()
-        changed = step.where(F.col("_new") < F.col("label")).count()
-        labels = step.select("passport_number", F.col("_new").alias("label"))
+    grouped into households named by their smallest passport. An empty phone or email is a
+    missing one and links nobody.
+
+    Every guest is linked to the smallest passport of each of its contacts, so no pairs of
+    guests are formed and a shared number is reduced before it is shuffled. Only households
+    of two or more guests are returned."""
+    g = t.client.where(F.col("passport_number").isNotNull())
+    contact = F.explode(F.array(F.struct(F.lit("phone").alias("kind"), F.col("phone_number").alias("value")), F.struct(F.lit("email").alias("kind"), F.col("email").alias("value"))))
+    contacts = g.select("passport_number", contact.alias("c")).where(~missing("c.value"))
+    first = contacts.groupBy("c").agg(F.min("passport_number").alias("first"))
+    labels = connected_components(contacts.join(first, "c"), "passport_number", "first").select(
+        F.col("node").alias("passport_number"), F.col("component").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return (
         labels.join(sizes, "label")

@@ -64,6 +64,7 @@ def update_reservations(spark: SparkSession, root: str, warehouse: str | None =
 
 
 DELETE_KEYS = [1, 29, 30, 99]
+LAYOUT_NOTE = "hostelry: rows laid out by key"
 
 
 def delete_suite_types(
@@ -72,7 +73,7 @@ def delete_suite_types(
     """Remove categories; writes the new suite (children) first, then suite_type."""
     out = output_dir(spark, "delete_suite_types", warehouse)
     t = load_tables(spark, root)
-    k = spark.createDataFrame([(int(x),) for x in (keys or DELETE_KEYS)], "suite_type_id bigint")
+    k = spark.createDataFrame([(int(x),) for x in (DELETE_KEYS if keys is None else keys)], "suite_type_id bigint")
     outcome, _, _ = ingest.delete_suite_types(t, k)
     outcome = materialise(outcome, f"{out}/outcome/delete_suite_types")
     gone = outcome.where(F.col("outcome") == "deleted").select(F.col("suite_type_id").alias("_gone"))
@@ -202,8 +203,11 @@ def cluster_reservations_by_suite(spark: SparkSession, root: str, warehouse: str
     }
     for name, (df, path, keys) in layouts.items():
         write_clustered(df, path, keys)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=path, source="parquet")
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).description != LAYOUT_NOTE:
+                raise ValueError(f"table {name} exists and was not made by this job")
+            spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=path, source="parquet", description=LAYOUT_NOTE)
     return spark.table("reservation_by_suite")
 
 

@@ -15,7 +15,7 @@ def reservations_per_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_suites_of_type(spark: SparkSession, root: str, patterns: list[str] | None = None) -> DataFrame:
-    return reports.count_suites_of_type(load_tables(spark, root), patterns or COUNT_PATTERNS)
+    return reports.count_suites_of_type(load_tables(spark, root), COUNT_PATTERNS if patterns is None else patterns)
 
 
 def arrival_status(spark: SparkSession, root: str, as_of: str = reports.DEFAULT_AS_OF) -> DataFrame:

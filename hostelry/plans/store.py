@@ -6,6 +6,8 @@ and an executor lost later recomputes from files, not from the whole plan."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +34,16 @@ def store_outcome(
     """Write the per-row outcome, append accepted rows to ``table`` (renaming columns by
     ``accepted_columns``) and put rejected rows with their rules in the quarantine."""
     spark = outcome.sparkSession
-    written = materialise(outcome, f"{warehouse}/outcome/{feed}")
+    # Every delivery has its own outcome folder, so later ones add to the same warehouse.
+    path = f"{warehouse}/outcome/{feed}/{uuid.uuid4().hex}"
+    written = materialise(outcome, path)
     if table is not None:
         acc = written.where("accepted")
         for src, dst in (accepted_columns or {}).items():
             acc = acc.withColumnRenamed(src, dst)
         append_rows(acc, table_path(warehouse, table), table)
     written.where(~F.col("accepted")).write.mode("append").parquet(f"{warehouse}/quarantine/{feed}")
-    return spark.read.parquet(f"{warehouse}/outcome/{feed}")
+    return spark.read.parquet(path)
 
 
 def write_snapshot(df: DataFrame, warehouse: str, table: str) -> str:

@@ -152,3 +152,23 @@ def test_delete_reports_blocked_missing_and_unreadable_keys(spark):
     got = {r.key_value: (r.outcome, r.children) for r in outcome.collect()}
     assert got == {"7": ("blocked", 1), "8": ("deleted", 0), "9": ("not_found", 0), "x": ("not_found", 0)}
     assert sorted(r.id for r in remaining.collect()) == [7]
+
+
+def test_status_text_is_a_number_only_when_all_digits(spark):
+    from pyspark.sql import functions as F
+
+    from hostelry.operators.quality import status_number
+
+    texts = [" 1", "0", "99999999999999999999", "x", "\t1", "1\n", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.n for r in df.select("i", status_number(F.col("t")).alias("n")).orderBy("i").collect()]
+    assert got == [1, 0, -1, None, None, None, None, None]
+
+
+def test_date_text_takes_plain_dates_only(spark):
+    from hostelry.functions import parse_date_text
+
+    texts = ["2024-01-05", " 5.1.2024 ", "05.01.2024", "005.01.2024", "+12024-01-05", "31.4.2024"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [str(r.d) for r in df.select("i", parse_date_text("t").alias("d")).orderBy("i").collect()]
+    assert got == ["2024-01-05"] * 3 + ["None"] * 3

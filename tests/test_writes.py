@@ -93,3 +93,12 @@ def test_running_counts_survive_a_restart(spark):
 
     want = reports.reservations_per_suite(load_tables(spark, root))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_a_warehouse_takes_several_deliveries(spark, tmp_path):
+    from hostelry.plans import ingest
+
+    root = data_root("sf0.001")
+    first = ingest.ingest_services(spark, root, warehouse=str(tmp_path))
+    again = ingest.ingest_services(spark, root, warehouse=str(tmp_path))
+    assert first.count() == again.count() > 0
