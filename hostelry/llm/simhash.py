@@ -120,9 +120,10 @@ def allocate(n: int, both: np.ndarray, max_distance: int) -> list[Part]:
 
     With thresholds that add up to ``max_distance - parts + 1``, two fingerprints within
     ``max_distance`` cannot exceed the threshold in every part. A part at -1 is not probed."""
-    p = np.diag(both) / max(n, 1)
+    n = max(n, 1)  # without any fingerprint all choices would cost the same
+    p = np.diag(both) / n
     spread = np.sqrt(np.maximum(p * (1 - p), 1e-12))
-    correlation = np.abs((both / max(n, 1) - np.outer(p, p)) / np.outer(spread, spread)).clip(0, 1)
+    correlation = np.abs((both / n - np.outer(p, p)) / np.outer(spread, spread)).clip(0, 1)
     np.fill_diagonal(correlation, 1.0)
     agree = np.clip(p * p + (1 - p) ** 2, 0.5, 1 - 1e-9)
     best: tuple[float, list[Part]] | None = None
