@@ -8,11 +8,13 @@ The template writes a turn as ``<|role|>``, a new line, the text and ``<|/|>`` w
 line. A backslash breaks control strings inside texts, and is itself doubled, so that the
 texts can be read back exactly.
 
-A null text or role counts as empty. A message whose parent is missing starts a path of its
+A null text or role counts as empty. Messages without a conversation belong to no path. A message whose parent is missing starts a path of its
 own; messages that answer each other in a circle belong to none."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,42 +59,46 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     present = nodes.select("conv", F.col("node").alias("parent"), F.lit(True).alias("found"))
     jumps = (
         nodes.join(present, ["conv", "parent"], "left")
-        .select("conv", "node", F.when(F.col("found"), F.col("parent")).alias("to"), "total", F.lit(1).cast("bigint").alias("steps"))
+        .join(nodes.groupBy("conv").agg(F.count("*").alias("size")), "conv")
+        .select("conv", "size", "node", F.when(F.col("found"), F.col("parent")).alias("to"), "total", F.lit(1).cast("bigint").alias("steps"))
         .checkpoint()
     )
     leaves = jumps.join(jumps.select("conv", F.col("to").alias("node")), ["conv", "node"], "left_anti").select("conv", "node")
-    longest = jumps.count()
-    by_distance, reach = [], 1
+    # No path is longer than its conversation, so each conversation leaves the rounds once
+    # the jumps have outgrown its size, and only long ones pay for many rounds.
+    by_distance, at_root, reach = [], [], 1
     while True:
-        by_distance.append(jumps)
-        if reach > longest or jumps.where(F.col("to").isNotNull()).isEmpty():
+        at_root.append(jumps.where(F.col("to").isNull() & (F.col("size") <= reach)))
+        jumps = jumps.where(F.col("size") > reach)
+        if jumps.isEmpty():
             break
+        going = jumps.where(F.col("to").isNotNull())
+        by_distance.append(going.select("conv", "node", "to"))
         onward = jumps.select("conv", F.col("node").alias("to"), F.col("to").alias("next"), F.col("total").alias("more"), F.col("steps").alias("further"))
-        jumps = (
-            jumps.join(onward, ["conv", "to"], "left")
-            .select(
-                "conv",
-                "node",
-                F.col("next").alias("to"),
-                (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
-            )
-            .checkpoint()
+        jumped = going.join(onward, ["conv", "to"]).select(
+            "conv",
+            "size",
+            "node",
+            F.col("next").alias("to"),
+            (F.col("total") + F.col("more")).alias("total"),
+            (F.col("steps") + F.col("further")).alias("steps"),
         )
+        jumps = jumps.where(F.col("to").isNull()).unionByName(jumped).checkpoint()
         reach *= 2
     best = Window.partitionBy("conv").orderBy(F.desc(F.col("total") / F.col("steps")), "node")
     chosen = (
-        jumps.where(F.col("to").isNull()).join(leaves, ["conv", "node"], "left_semi")
+        reduce(DataFrame.unionByName, at_root)
+        .join(leaves, ["conv", "node"], "left_semi")
         .withColumn("place", F.row_number().over(best))
         .where(F.col("place") <= branches)
     )
-    paths = chosen.select("conv", F.col("node").alias("leaf"), "node", F.lit(0).cast("bigint").alias("back"))
-    for k, step in enumerate(by_distance[:-1]):
-        further = paths.join(step.where(F.col("to").isNotNull()).select("conv", "node", "to"), ["conv", "node"])
+    paths = chosen.select("conv", "size", F.col("node").alias("leaf"), "node", F.lit(0).cast("bigint").alias("back")).checkpoint()
+    for k, step in enumerate(by_distance):
+        further = paths.where(F.col("size") > 1 << k).join(step, ["conv", "node"])
         paths = paths.unionByName(
-            further.select("conv", "leaf", F.col("to").alias("node"), (F.col("back") + (1 << k)).alias("back"))
-        ).checkpoint()
-    return paths
+            further.select("conv", "size", "leaf", F.col("to").alias("node"), (F.col("back") + (1 << k)).alias("back")).checkpoint()
+        )
+    return paths.drop("size")
 
 
 def format_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
