@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,7 +27,7 @@ from hostelry.session import ensure_checkpoint_dir
 
 BRANCHES = 8
 LEAF_SAMPLE = 40
-#: Rows of a leaf that one task compares with queries at a time; larger leaves are cut.
+#: Rows of a cell that one task compares with queries at a time; larger cells are cut.
 BLOCK = 8192
 _FOUND = "query_id bigint, vec_id bigint, score double, leaf int"
 
@@ -36,6 +37,7 @@ class Node:
     centre: np.ndarray
     leaf: int = -1
     children: list[Node] = field(default_factory=list)
+    centres: np.ndarray | None = None  # of the children, one row each
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -61,6 +63,7 @@ def build_tree(sample: np.ndarray, seed: int = 0) -> Node:
             groups = [points[label == c] for c in np.unique(label)]
             if len(groups) > 1:
                 node.children = [grow(g) for g in groups]
+                node.centres = np.array([c.centre for c in node.children])
                 return node
         node.leaf = next(leaves)
         return node
@@ -78,8 +81,7 @@ def leaves_of(root: Node, vectors: np.ndarray) -> np.ndarray:
         if not node.children:
             out[rows] = node.leaf
             continue
-        centres = np.array([c.centre for c in node.children])
-        nearest = (unit[rows] @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+        nearest = (unit[rows] @ node.centres.T - (node.centres**2).sum(axis=1) / 2).argmax(axis=1)
         waiting += [(child, rows[nearest == i]) for i, child in enumerate(node.children) if (nearest == i).any()]
     return out
 
@@ -92,21 +94,48 @@ def best_bins_first(root: Node, query: np.ndarray) -> Iterator[int]:
         _, _, node = heapq.heappop(queue)
         if not node.children:
             yield node.leaf
-        for child in node.children:
-            heapq.heappush(queue, (float(((child.centre - unit) ** 2).sum()), next(order), child))
+            continue
+        for child, away in zip(node.children, ((node.centres - unit) ** 2).sum(axis=1).tolist()):
+            heapq.heappush(queue, (away, next(order), child))
+
+
+def cells_of_leaves(root: Node, depth: int = 2) -> dict[int, int]:
+    """Each leaf's cell: the leaves below one node ``depth`` levels down share a cell."""
+    tops = [root]
+    for _ in range(depth):
+        tops = [below for node in tops for below in node.children or [node]]
+    found, waiting = {}, list(enumerate(tops))
+    while waiting:
+        cell, node = waiting.pop()
+        if not node.children:
+            found[node.leaf] = cell
+        waiting += [(cell, child) for child in node.children]
+    return found
 
 
-def nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int, float]]:
-    """``(query, id, cosine)`` of the ``k`` best vectors for each query, itself excepted."""
+def nearest(
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    k: int,
+    leaf: np.ndarray | None = None,
+    visited: list[list[int]] | None = None,
+) -> list[tuple[int, int, float]]:
+    """``(query, id, cosine)`` of the ``k`` best vectors for each query, itself excepted.
+    With ``visited``, a query meets only vectors whose ``leaf`` is among those it visits."""
     lengths, found = np.sqrt((vectors * vectors).sum(axis=1)), []
     for start in range(0, len(queries), 256):
         block = queries[start : start + 256]
         rough = (block @ vectors.T) / lengths
-        for number, query, scores in zip(query_ids[start:].tolist(), block, rough):
+        for i, (number, query, scores) in enumerate(zip(query_ids[start:].tolist(), block, rough), start):
             size = np.sqrt((query * query).sum())
-            scores[ids == number] = -np.inf
+            met = ids != number
+            if visited is not None:
+                met &= np.isin(leaf, visited[i])
+            scores[~met] = -np.inf
             floor = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-            rows = np.flatnonzero((scores >= floor - 1e-9 * size) & (ids != number))
+            rows = np.flatnonzero((scores >= floor - 1e-9 * size) & met)
             # Summed row by row, so that equal vectors get exactly equal scores.
             exact = (vectors[rows] * query).sum(axis=1) / (lengths[rows] * size)
             best = np.lexsort((ids[rows], -exact))[:k]
@@ -151,51 +180,56 @@ def search(
     ensure_checkpoint_dir(spark)
     vectors = usable_vectors(rows, key, vector)
     fitted = bounded_sample(vectors, "vec_id", sample).select("vector").toArrow()
-    tree = spark.sparkContext.broadcast(build_tree(_matrix(fitted.column(0))))
+    root = build_tree(_matrix(fitted.column(0)))
+    cells = cells_of_leaves(root)
+    tree = spark.sparkContext.broadcast(root)
 
-    @F.arrow_udf("int")
-    def leaf(batch: pa.Array) -> pa.Array:
-        return pa.array(leaves_of(tree.value, _matrix(batch)))
+    @F.arrow_udf("struct<leaf: int, cell: int>")
+    def place(batch: pa.Array) -> pa.Array:
+        leaf = leaves_of(tree.value, _matrix(batch))
+        return pa.StructArray.from_arrays([pa.array(leaf), pa.array([cells[x] for x in leaf.tolist()], pa.int32())], names=["leaf", "cell"])
 
-    indexed = vectors.withColumn("leaf", leaf("vector")).checkpoint()
+    indexed = vectors.select("vec_id", "vector", place("vector").alias("at")).select("vec_id", "vector", "at.*").checkpoint()
     queries = usable_vectors(rows.where(is_query), key, vector)
     sizes = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}
     tried = bounded_sample(queries, "vec_id", calibration).toArrow()
     visits = _calibrated_visits(indexed, tree, tried, k, recall)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<cell: int, leaves: array<int>>>")
     def visited(batch: pa.Array) -> pa.Array:
         out = []
         for query in _matrix(batch):
-            chosen, met = [], 0
-            for bin_ in best_bins_first(tree.value, query):
-                if len(chosen) >= visits and met > k:
+            chosen, met = defaultdict(list), 0
+            for visit, leaf in enumerate(best_bins_first(tree.value, query)):
+                if visit >= visits and met > k:
                     break
-                chosen.append(bin_)
-                met += sizes.get(bin_, 0)
-            out.append(chosen)
-        return pa.array(out, pa.list_(pa.int32()))
-
-    calls = queries.withColumn("leaf", F.explode(visited("vector"))).checkpoint()
-    # Both sides of a leaf are cut into blocks, and every block of one side meets every
-    # block of the other, so a crowded leaf is many bounded groups.
-    blocks = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("v")).join(
-        calls.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("q")), "leaf"
+                chosen[cells[leaf]].append(leaf)
+                met += sizes.get(leaf, 0)
+            out.append([{"cell": c, "leaves": leaves} for c, leaves in chosen.items()])
+        return pa.array(out, pa.list_(pa.struct([("cell", pa.int32()), ("leaves", pa.list_(pa.int32()))])))
+
+    # A query is sent once to each cell in which it visits leaves, not once to each leaf.
+    calls = queries.withColumn("call", F.explode(visited("vector"))).select("vec_id", "vector", "call.*").checkpoint()
+    # Both sides of a cell are cut into blocks, and every block of one side meets every
+    # block of the other, so a crowded cell is many bounded groups.
+    blocks = indexed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("v")).join(
+        calls.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("q")), "cell"
     )
     part = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = calls.join(blocks, "leaf").withColumn("vb", spread("v")).select("leaf", part("q").alias("qb"), "vb", "vec_id", "vector")
-    right = indexed.join(blocks, "leaf").withColumn("qb", spread("q")).select("leaf", "qb", part("v").alias("vb"), "vec_id", "vector")
+    left = calls.join(blocks, "cell").withColumn("vb", spread("v")).select("cell", part("q").alias("qb"), "vb", "vec_id", "vector", "leaves")
+    right = indexed.join(blocks, "cell").withColumn("qb", spread("q")).select("cell", "qb", part("v").alias("vb"), "vec_id", "vector", "leaf")
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         found = []
         if len(asked) and len(held):
             ids, names = held["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-            found = nearest(names, _matrix(asked["vector"]), ids, _matrix(held["vector"]), k)
+            leaf, visited = held["leaf"].to_numpy(), asked["leaves"].to_pylist()
+            found = nearest(names, _matrix(asked["vector"]), ids, _matrix(held["vector"]), k, leaf, visited)
         a, b, c = zip(*found) if found else ((), (), ())
         return pa.table({"query_id": pa.array(a, pa.int64()), "vec_id": pa.array(b, pa.int64()), "score": pa.array(c, pa.float64())})
 
-    group = ["leaf", "qb", "vb"]
+    group = ["cell", "qb", "vb"]
     found = left.groupBy(group).cogroup(right.groupBy(group)).applyInArrow(compare, "query_id bigint, vec_id bigint, score double")
     return _top(found, k).select("query_id", "rank", "vec_id", "score")
 
