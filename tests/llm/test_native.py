@@ -60,6 +60,23 @@ def test_best_branch_is_formatted_and_read_back(spark):
     assert chat.format_paths(messages.limit(0), chat.choose_paths(messages.limit(0))).count() == 0
 
 
+def test_long_paths_are_followed_from_leaf_to_root(spark):
+    rng = random.Random(6)
+    # Made-up trees of 1 to 70 messages: a chain in which some messages have a second answer.
+    parents = {(c, n): n - 1 if n > 1 and rng.random() < 0.95 else max(n - 2, 0) or None for c, size in enumerate((1, 2, 3, 8, 9, 33, 70)) for n in range(1, size + 1)}
+    rows = [(c, n, p, 0.0) for (c, n), p in parents.items()] + [(None, 1, None, 0.0)]
+    messages = spark.createDataFrame(rows, "conv long, node long, parent long, score double")
+    expected = set()
+    for c, leaf in parents:
+        if leaf not in {p for (d, _), p in parents.items() if d == c}:
+            node, back = leaf, 0
+            while node:
+                expected.add((c, leaf, node, back))
+                node, back = parents[c, node], back + 1
+    found = [tuple(r) for r in chat.choose_paths(messages, branches=100).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     rng = np.random.default_rng(5)
     data = rng.normal(size=(3000, 16)) + 3 * rng.normal(size=(12, 16))[rng.integers(0, 12, 3000)]
