@@ -10,11 +10,14 @@ from hostelry.llm import (
     bpe,
     chat,
     language,
+    lexical,
+    licenses,
     neighbours,
     order_minhash,
     packing,
     sharding,
     simhash,
+    spelling,
     token_counts,
     toxicity,
 )
@@ -146,3 +149,33 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return neighbours.search(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The words of all texts that are seven letters or longer and occur twice or more, each
+    with the frequent word that it is a variant of."""
+    return spelling.group_variants(spelling.count_words(docs))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names or quotes. ``n_base`` and the two places after it
+    are about the phrases that name one."""
+    found = licenses.scan(table(spark, root, "documents"))
+    phrases = F.filter("spans", lambda s: s["phrase"])
+    names = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    first = F.transform(phrases, lambda s: s["first"].cast("bigint"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(first).alias("first_word"),
+        F.array_max(first).alias("last_word"),
+        names(phrases).alias("base_labels"),
+        names(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["coverage"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
