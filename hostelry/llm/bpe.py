@@ -30,7 +30,9 @@ ID_BYTES = 4
 #: Texts of only these characters are normalised by lower-casing and splitting at white space.
 _PLAIN = re.compile(r"[^\t\n\r -~\xa1-\xac\xae-\xff]")
 #: Beyond so many pieces a worker's table starts afresh, which bounds its memory.
-_CACHED_PIECES = 600_000
+_CACHED_PIECES = 300_000
+#: Texts encoded together, which bounds what their new words take while they are merged.
+_TOGETHER = 500
 
 
 class PairMerges:
@@ -155,8 +157,6 @@ class WordEncoder:
         self.merges = PairMerges(model["vocab"], merges, model["end_of_word_suffix"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        names = dict(map(reversed, model["vocab"].items())) | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self._forget()
 
     def _forget(self) -> None:
@@ -208,16 +208,13 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text."""
-        if len(self.pieces) > _CACHED_PIECES:
-            self._forget()
-        rows = [self._rows(text or "") for text in texts]
-        self._learn()
-        for some in rows:
-            yield _gathered(self.store, self.start, some)[0].astype("<u4", copy=False).tobytes()
-
-    def decode(self, ids: bytes) -> str:
-        """The tokens' names with a space between, as a tokenizer file without a decoder has it."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        for some in itertools.batched(texts, _TOGETHER):
+            if len(self.pieces) > _CACHED_PIECES:
+                self._forget()
+            rows = [self._rows(text or "") for text in some]
+            self._learn()
+            for row in rows:
+                yield _gathered(self.store, self.start, row)[0].astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -243,13 +240,41 @@ def encode_column(text: str, path: str) -> Column:
     return encode(F.col(text))
 
 
+@lru_cache(maxsize=2)
+def token_names(path: str) -> list[str]:
+    """The text of each id."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    names = {i: name for name, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [names.get(i, "") for i in range(max(names) + 1)]
+
+
+def decode(ids: bytes, names: list[str]) -> str:
+    """The tokens' names with a space between, as a tokenizer file without a decoder has it."""
+    return " ".join(map(names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def decode_column(ids: str, path: str) -> Column:
     """The text of each row of ids; null where the ids are null."""
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = encoder(path)
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = token_names(path)
+        for batch in batches:
+            yield pa.array((None if v is None else decode(v, names) for v in batch.to_pylist()), pa.string())
+
+    return read(F.col(ids))
+
+
+def round_trip_column(text: str, path: str) -> Column:
+    """A struct of each text's ``ids`` and the text ``decoded`` from them, in one step."""
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder, names = encoder(path), token_names(path)
         for batch in batches:
-            yield pa.array((None if v is None else coder.decode(v) for v in batch.to_pylist()), pa.string())
+            ids = pa.array(coder.encode(v.as_py() for v in batch), pa.binary())
+            decoded = pa.array((decode(v.as_py(), names) for v in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
 
-    return decode(F.col(ids))
+    return both(F.col(text))

@@ -69,9 +69,8 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document's ids and the text that they decode to, as counts and digests."""
     path = bpe.vocabulary_file()
-    coded = table(spark, root, "documents").select("doc_id", bpe.encode_column("text", path).alias("ids"))
-    decoded = coded.select("doc_id", "ids", bpe.decode_column("ids", path).alias("decoded"))
-    return decoded.select(
+    coded = table(spark, root, "documents").select("doc_id", bpe.round_trip_column("text", path).alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         (F.length("ids") / bpe.ID_BYTES).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

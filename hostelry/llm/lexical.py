@@ -72,7 +72,7 @@ class _Postings:
         terms, self.items, repeats = np.array(rows, np.int64).reshape(-1, 3).T
         self.weights = weights[terms] * repeats
         self.start = np.searchsorted(terms, np.arange(len(weights) + 1))
-        self.n_items = len(items)
+        self.n_items = max(len(items), 1)
 
     def scores(self, documents: np.ndarray, terms: np.ndarray, shares: np.ndarray, n: int) -> np.ndarray:
         """Scores of ``n`` documents (rows) for all items (columns)."""
@@ -98,12 +98,12 @@ def _score_classes(classes: DataFrame, postings: _Postings, k: int) -> DataFrame
     """Each task's best ``k`` classes for every item. Each class has a member at least, so no
     document of the final ``k`` belongs to any other class."""
     shared = classes.sparkSession.sparkContext.broadcast(postings)
+    step = max(1, _CELLS // postings.n_items)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: _Postings = shared.value
         best = None
         for whole in batches:
-            step = max(1, _CELLS // known.n_items)
             for batch in (whole.slice(i, step) for i in range(0, len(whole), step)):
                 norm, terms, counts, members = batch.columns
                 n, sizes = len(batch), pc.list_value_length(terms).to_numpy()

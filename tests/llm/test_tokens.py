@@ -27,7 +27,19 @@ def test_ids_equal_the_library(texts):
     for text, ids in zip(texts, coder.encode(texts)):
         want = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == want
-        assert coder.decode(ids) == library.decode(want, skip_special_tokens=False)
+        assert bpe.decode(ids, bpe.token_names(bpe.vocabulary_file())) == library.decode(want, skip_special_tokens=False)
+
+
+def test_columns_of_ids_and_texts(spark, library):
+    path = bpe.vocabulary_file()
+    texts = [*ODD, "A long text, " * 50_000]
+    docs = spark.createDataFrame([(t, "kept apart") for t in texts], "text string, ids string")
+    rows = docs.select(bpe.round_trip_column("text", path).alias("c")).select("c.*", bpe.decode_column("c.ids", path).alias("again")).collect()
+    for text, row in zip(texts, rows, strict=True):
+        want = library.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(row.ids, "<u4").tolist() == want
+        assert row.decoded == row.again == library.decode(want, skip_special_tokens=False)
+    assert docs.limit(0).select(bpe.round_trip_column("text", path)).count() == 0
 
 
 def test_packed_pieces_join_to_the_documents_ids(spark, library):
