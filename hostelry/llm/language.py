@@ -5,7 +5,8 @@ its character n-grams, the longest length first, and to shorter ones only when n
 longer is known. A document's language is the one with the largest total.
 
 Texts that are null, empty or without a letter get the language ``und`` and score 0. Equal
-totals go to the alphabetically first language. Texts are read whole, whatever their length."""
+totals go to the alphabetically first language. Texts are read whole, whatever their length.
+Repeated rows get equal predictions, and other columns play no part."""
 
 from __future__ import annotations
 
@@ -77,9 +78,10 @@ def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def fit_languages(
-    docs: DataFrame, text: str = "text", lang: str = "lang", max_documents: int = 5_000, min_count: int = 2
+    docs: DataFrame, text: str = "text", lang: str = "lang", max_per_language: int = 1_500, min_count: int = 2
 ) -> LanguageModel:
-    """Learn from at most about ``max_documents`` labelled documents. Words seen fewer than
+    """Learn from about ``max_per_language`` labelled documents of each language, or all when
+    there are fewer, equal texts counting once. Words seen fewer than
     ``min_count`` times are left to the n-grams."""
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
@@ -97,7 +99,7 @@ def fit_languages(
             )
 
     rows = (
-        bounded_sample(labelled, "text", max_documents)
+        bounded_sample(labelled, "text", "lang", max_per_language)
         .mapInArrow(count, "lang string, word string, n bigint")
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
@@ -149,9 +151,15 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
                 names=["lang_pred", "score", "evidence"],
             )
 
-    return predict(F.col(text))
+    # So marked, the texts are read once, even where several expressions use the result.
+    return predict.asNondeterministic()(F.col(text))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Keep the documents whose language the model has evidence for."""
-    return docs.where(predict_language(docs, model, text)["evidence"] > 0)
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang", min_score: float = 0.5
+) -> DataFrame:
+    """Keep the documents for which one language is found with at least ``min_score``, and set
+    ``lang`` to it. Texts of words and letter sequences that the model has never seen go."""
+    found = docs.withColumn("_found", predict_language(docs, model, text))
+    kept = found.where((F.col("_found.evidence") > 0) & (F.col("_found.score") >= min_score))
+    return kept.withColumn(lang, F.col("_found.lang_pred")).drop("_found")

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SHARES = 1 << 30
 
-def bounded_sample(rows: DataFrame, column: str, limit: int) -> DataFrame:
-    """About ``limit`` rows, or all when there are fewer. A row is chosen by the hash of
-    ``column``, so the choice does not depend on partitioning and survives a recomputation."""
-    total = rows.count()
-    if total <= limit:
+
+def bounded_sample(rows: DataFrame, text: str, label: str, limit: int) -> DataFrame:
+    """Different texts of each label: about ``limit`` of them, or all when there are fewer. A
+    text is chosen by its hash, so the choice does not depend on partitioning and survives a
+    recomputation; however often it occurs, it is taken once. Labels are few."""
+    totals = rows.groupBy(label).count().collect()
+    shares = [F.lit(x) for r in totals for x in (r[label], int(min(1.0, limit / r["count"]) * _SHARES))]
+    if not shares:
         return rows
-    share = int(limit / total * (1 << 30))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(column)), F.lit(1 << 30)) < share)
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(text)), F.lit(_SHARES))
+    return rows.where(drawn < F.element_at(F.create_map(*shares), F.col(label))).dropDuplicates([text, label])

@@ -1,6 +1,8 @@
 """Language, toxicity and near-duplicate operators on small made-up documents."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -23,12 +25,14 @@ def test_known_words_unseen_words_and_texts_without_letters(spark, language_mode
         "the river": "en", "dem fluss": "de", "rivers bridges": "en", "brückenhaus": "de",
         "": "und", "12 ?!": "und", None: "und", "the house " * 30_000: "en",
     }
-    docs = spark.createDataFrame([(t, "kept") for t in cases], "text string, lang_pred string")
+    docs = spark.createDataFrame([(t, "xx", "kept") for t in cases], "text string, lang string, lang_pred string")
     found = docs.select(language.predict_language(docs, language_model).alias("r")).select("r.*").collect()
     assert [r.lang_pred for r in found] == list(cases.values())
     assert all(0 <= r.score <= 1 for r in found)
-    kept = language.drop_unidentified(docs, language_model)
-    assert kept.columns == docs.columns and kept.count() == 5
+    kept = language.keep_identified(docs, language_model)
+    assert kept.columns == docs.columns
+    assert {(r.text, r.lang, r.lang_pred) for r in kept.collect()} == {(t, x, "kept") for t, x in cases.items() if x != "und"}
+    assert language.keep_identified(docs, language_model, min_score=1.1).count() == 0
 
 
 def test_models_of_empty_tables_reject_and_accept_nothing_by_force(spark):
@@ -36,7 +40,7 @@ def test_models_of_empty_tables_reject_and_accept_nothing_by_force(spark):
     docs = spark.createDataFrame([("some text",), (None,)], "text string")
     found = docs.select(language.predict_language(docs, language.fit_languages(nothing))["lang_pred"]).collect()
     assert [r[0] for r in found] == ["und", "und"]
-    assert language.drop_unidentified(nothing, language.fit_languages(nothing)).count() == 0
+    assert language.keep_identified(nothing, language.fit_languages(nothing)).count() == 0
     assert toxicity.drop_toxic(docs.limit(0), toxicity.fit_toxicity(nothing)).count() == 0
 
 
@@ -58,6 +62,50 @@ def test_toxicity_separates_unseen_documents(spark):
     assert np.mean(right) > 0.95 and right[-1] and right[-2]
 
 
+def _plain_ratio(word, classes):
+    """The log-likelihood ratio of a word by the recursive formula, without tables."""
+
+    def grams(words):
+        out = Counter()
+        for w, n in words.items():
+            for i in range(1, len(w) + 2):
+                out[f"^{w}$"[max(0, i - toxicity.ORDER + 1) : i + 1]] += n
+        return out
+
+    counts = [grams(c) for c in classes]
+
+    def smoothed(table, gram, discount, backoff):
+        rows = {g: n for g, n in table.items() if g[:-1] == gram[:-1]}
+        if not rows:
+            return backoff(gram)
+        taken = {g: min(n, discount(g, sum(rows.values()))) for g, n in rows.items()}
+        return (rows.get(gram, 0) - taken.get(gram, 0) + sum(taken.values()) * backoff(gram)) / sum(rows.values())
+
+    def shared(gram, table):
+        if not gram or not table:
+            return 1 / 200
+        shorter = Counter(g[1:] for g in table if len(g) > 1)
+        return smoothed(table, gram, lambda g, n: toxicity.SHARED_DISCOUNT, lambda g: shared(g[1:], shorter))
+
+    both = counts[0] + counts[1]
+    discount = lambda g, n: max(toxicity.CLASS_DISCOUNT, toxicity.EXCESS * n * shared(g, both))
+    total = 0.0
+    for i in range(1, len(word) + 2):
+        gram = f"^{word}$"[max(0, i - toxicity.ORDER + 1) : i + 1]
+        plain, bad = (smoothed(c, gram, discount, lambda g: shared(g, both)) for c in counts)
+        total += math.log(bad / plain)
+    return total
+
+
+def test_toxicity_ratios_equal_the_plain_formula():
+    rng = random.Random(7)
+    words = ["".join(rng.choice("ab") for _ in range(rng.randint(1, 7))) for _ in range(12)]
+    classes = [{w: rng.randint(1, 60) for w in rng.sample(words, 8)} for _ in range(2)]
+    model = toxicity.estimate(*classes)
+    for word in [*words, "c", "abcab", "aaaaaaaaaa"]:
+        assert model.word_ratio(word) == pytest.approx(_plain_ratio(word, classes), abs=1e-9)
+
+
 def _groups(prints, distance):
     parent = dict(zip(prints, prints))
 
