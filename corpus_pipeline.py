@@ -12,8 +12,9 @@ from hostelry.session import new_output_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no word or letter sequence of a known language occurs."""
-    return language.drop_unidentified(docs, language.fit_languages(docs))
+    """Drop documents for which no language is likelier than all others together, and hand the
+    language found on in ``lang``."""
+    return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
