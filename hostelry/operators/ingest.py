@@ -61,36 +61,42 @@ def _flag(condition: Column) -> Column:
 # Guests
 
 
-def ingest_clients(
-    t: Tables, batch: DataFrame, as_of: str | dt.datetime, known_passports: DataFrame | None = None
-) -> DataFrame:
-    """Register guests. Every row is stamped with ``as_of`` as its registration time.
-    ``known_passports`` (one column ``passport_number``, repeats allowed) may stand in for
-    the stored guests, so a caller running many small batches keeps a reduced copy."""
-    text_cols = [
-        "passport_number",
-        "first_name",
-        "last_name",
-        "permanent_residence",
-        "temporary_residence",
-        "phone_number",
-        "email",
-    ]
+_GUEST_TEXT = [
+    "passport_number",
+    "first_name",
+    "last_name",
+    "permanent_residence",
+    "temporary_residence",
+    "phone_number",
+    "email",
+]
+
+
+def _checked_guests(batch: DataFrame) -> DataFrame:
+    """One row per seq with ``birth_date`` as a date, and the failed row rules in ``_pre``."""
     g = batch.dropDuplicates(["seq"]).select(
         "seq",
-        *[empty_as_null(c).alias(c) for c in text_cols],
+        *[empty_as_null(c).alias(c) for c in _GUEST_TEXT],
         empty_as_null("birth_date").alias("_birth_text"),
     )
     g = g.withColumn("birth_date", parse_date_text("_birth_text"))
-    widths = WIDTHS["client"]
     flags = {
-        "not_null": _any([F.col(c).isNull() for c in text_cols + ["_birth_text"]]),
+        "not_null": _any([F.col(c).isNull() for c in _GUEST_TEXT + ["_birth_text"]]),
         "date_format": F.col("_birth_text").isNotNull() & F.col("birth_date").isNull(),
-        "length": _any([_flag(byte_length(c) > w) for c, w in widths.items()]),
+        "length": _any([_flag(byte_length(c) > w) for c, w in WIDTHS["client"].items()]),
         "phone_format": violated(F.col("phone_number").rlike(PHONE_PATTERN)),
         "email_format": violated(F.col("email").rlike(EMAIL_PATTERN)),
     }
-    g = g.withColumn("_pre", rule_list(flags))
+    return g.withColumn("_pre", rule_list(flags))
+
+
+def ingest_clients(
+    t: Tables, batch: DataFrame, as_of: str | dt.datetime, known_passports: DataFrame | None = None
+) -> DataFrame:
+    """Register guests. Every row is stamped with ``as_of`` as its registration time.
+    ``known_passports`` (one column ``passport_number``, repeats allowed) may stand in for
+    the stored guests, so a caller running many small batches keeps a reduced copy."""
+    g = _checked_guests(batch)
     passing = g.where(F.col("_pre").isNull()).select("seq", "passport_number")
     repeats = first_seen(passing, "passport_number").where("_repeat").select("seq")
     stored = known_passports if known_passports is not None else t.client
@@ -116,6 +122,36 @@ def ingest_clients(
     )
 
 
+def check_guest_feed(batch: DataFrame) -> DataFrame:
+    """Every registration (one row per seq) with the row rules that it fails; a known passport
+    fails none."""
+    return _checked_guests(batch).select("seq", F.col("_pre").alias("rules"), *_GUEST_TEXT, "birth_date")
+
+
+def merge_guests(client: DataFrame, checked: DataFrame, as_of: str | dt.datetime) -> DataFrame:
+    """The guest table after the passing rows of :func:`check_guest_feed`, with ``change``.
+
+    A new passport's first row decides who the guest is. The last row of any passport decides
+    its contact data. Both are aggregates, so a passport that repeats often costs one row per
+    task, and only one row per passport meets the stored guests."""
+    contact = ["permanent_residence", "temporary_residence", "phone_number", "email"]
+    person = ["first_name", "last_name", "birth_date"]
+    sent = (
+        checked.where(F.col("rules").isNull())
+        .groupBy(F.col("passport_number").alias("_passport"))
+        .agg(F.min(F.struct("seq", *person)).alias("_first"), F.max(F.struct("seq", *contact)).alias("_last"))
+    )
+    both = client.join(sent, client["passport_number"] == sent["_passport"], "full")
+    new, named = F.col("passport_number").isNull(), F.col("_passport").isNotNull()
+    return both.select(
+        F.coalesce("passport_number", "_passport").alias("passport_number"),
+        *[F.when(new, F.col(f"_first.{c}")).otherwise(F.col(c)).alias(c) for c in person],
+        *[F.when(named, F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) for c in contact],
+        F.when(new, as_of_literal(as_of)).otherwise(F.col("registration_date")).alias("registration_date"),
+        F.when(new, "inserted").when(named, "updated").otherwise("unchanged").alias("change"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Bookings
 
@@ -293,7 +329,8 @@ def ingest_services(t: Tables, batch: DataFrame) -> DataFrame:
     }
     s = s.withColumn("rules", rule_list(flags)).withColumn("accepted", F.col("rules").isNull())
     s = assign_ids(s, "seq", max_id(t.service), where=F.col("accepted"))
-    small = F.col("_status").between(-32768, 32767)
+    # A whole number too long for the column stays out of it.
+    stored = F.when(F.col("_status").isNotNull(), F.trim("_status_text").try_cast("smallint"))
     return s.select(
         "seq",
         "accepted",
@@ -301,7 +338,7 @@ def ingest_services(t: Tables, batch: DataFrame) -> DataFrame:
         "id",
         "service_name",
         "service_price",
-        F.when(small, F.col("_status")).cast("smallint").alias("service_status"),
+        stored.alias("service_status"),
     )
 
 
@@ -384,7 +421,6 @@ def ingest_suites(t: Tables, batch: DataFrame) -> DataFrame:
     s = apply_defaults(batch, "suite").select("seq", "suite_number", "suite_type_id", "suite_status")
     types = _keys(t.suite_type, "id", "_known_type")
     stored = _keys(t.suite, "suite_number", "_stored_number")
-    s = first_seen(s, "suite_number")
     s = s.join(types, s["suite_type_id"] == types["_known_type"], "left").join(
         stored, s["suite_number"] == stored["_stored_number"], "left"
     )
@@ -392,8 +428,13 @@ def ingest_suites(t: Tables, batch: DataFrame) -> DataFrame:
         "range": violated(F.col("suite_number").between(SUITE_NUMBER_MIN, SUITE_NUMBER_MAX)),
         "domain": violated(F.col("suite_status").isin(*STATUSES)),
         "unknown_type": F.col("suite_type_id").isNotNull() & F.col("_known_type").isNull(),
-        "primary_key": F.col("_stored_number").isNotNull() | F.col("_repeat"),
     }
+    # Of the rows that break no other rule the first one for a number is stored; rejected rows
+    # block nothing.
+    free = s.where(~_any(list(flags.values())) & F.col("_stored_number").isNull())
+    taken = free.groupBy(F.col("suite_number").alias("_number")).agg(F.min("seq").alias("_taken_by"))
+    s = s.join(taken, s["suite_number"] == taken["_number"], "left")
+    flags["primary_key"] = F.col("_stored_number").isNotNull() | _flag(F.col("seq") > F.col("_taken_by"))
     s = s.withColumn("rules", rule_list(flags)).withColumn("accepted", F.col("rules").isNull())
     return s.select("seq", "accepted", "rules", "suite_number", "suite_type_id", F.col("suite_status").cast("smallint"))
 

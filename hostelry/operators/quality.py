@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hostelry.functions import byte_length, missing, parse_date_text, violated
+from hostelry.functions import byte_length, empty_as_null, missing, parse_date_text, violated
 from hostelry.schema import (
     EMAIL_PATTERN,
     FEEDS,
@@ -76,12 +76,12 @@ def length_flags(name: str, df: DataFrame | None = None) -> dict[str, Column]:
 
 
 def contact_flags(name: str = "client", df: DataFrame | None = None) -> dict[str, Column]:
-    """Phones must be an optional plus and digits; emails local@label.rest. NULL passes."""
+    """Phones must be an optional plus and digits; emails local@label.rest. NULL passes, and an empty string counts as NULL."""
     if name not in ("client", "guest_batch"):
         return {}
     return {
-        "format:phone_number": violated(F.col("phone_number").rlike(PHONE_PATTERN)),
-        "format:email": violated(F.col("email").rlike(EMAIL_PATTERN)),
+        "format:phone_number": violated(empty_as_null("phone_number").rlike(PHONE_PATTERN)),
+        "format:email": violated(empty_as_null("email").rlike(EMAIL_PATTERN)),
     }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hostelry.operators import expand, ingest, reports, views
 from hostelry.operators.bookings import parsed_bookings
 from hostelry.operators.reports import DEFAULT_AS_OF
-from hostelry.plans.store import materialise, output_dir, store_outcome, write_snapshot
+from hostelry.plans.store import load_delivery, materialise, output_dir, store_outcome, write_snapshot
 from hostelry.schema import STORED_TABLES
 from hostelry.sources import load_tables, read_feed, write_clustered
 
@@ -25,9 +25,9 @@ def ingest_bookings(
 ) -> DataFrame:
     """Validate, price and admit the booking feed into reservation."""
     out = output_dir(spark, "ingest_bookings", warehouse)
-    t = load_tables(spark, root)
-    outcome = ingest.ingest_reservations(t, read_feed(spark, root, "booking_batch"), as_of)
-    return store_outcome(outcome, out, "booking_batch", "reservation")
+    return load_delivery(
+        spark, root, out, "booking_batch", "reservation", lambda t, batch: ingest.ingest_reservations(t, batch, as_of)
+    )
 
 
 def ingest_guests(
@@ -35,23 +35,32 @@ def ingest_guests(
 ) -> DataFrame:
     """Register the guest feed into client, stamping ``as_of`` as registration time."""
     out = output_dir(spark, "ingest_guests", warehouse)
-    t = load_tables(spark, root)
-    outcome = ingest.ingest_clients(t, read_feed(spark, root, "guest_batch"), as_of)
-    return store_outcome(outcome, out, "guest_batch", "client")
+    return load_delivery(
+        spark, root, out, "guest_batch", "client", lambda t, batch: ingest.ingest_clients(t, batch, as_of)
+    )
 
 
 def ingest_service_requests(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     out = output_dir(spark, "ingest_service_requests", warehouse)
-    t = load_tables(spark, root)
-    outcome = ingest.ingest_service_requests(t, read_feed(spark, root, "request_batch"))
-    return store_outcome(outcome, out, "request_batch", "service_request")
+    return load_delivery(spark, root, out, "request_batch", "service_request", ingest.ingest_service_requests)
 
 
 def ingest_services(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     out = output_dir(spark, "ingest_services", warehouse)
-    t = load_tables(spark, root)
-    outcome = ingest.ingest_services(t, read_feed(spark, root, "service_batch"))
-    return store_outcome(outcome, out, "service_batch", "service")
+    return load_delivery(spark, root, out, "service_batch", "service", ingest.ingest_services)
+
+
+def guest_feed_merge(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, warehouse: str | None = None
+) -> DataFrame:
+    """Merge the guest feed into client: new passports add guests, known ones update their
+    contact data. Writes the merged table and a quarantine."""
+    out = output_dir(spark, "guest_feed_merge", warehouse)
+    checked = materialise(ingest.check_guest_feed(read_feed(spark, root, "guest_batch")), f"{out}/outcome/guest_batch")
+    checked.where("rules is not null").write.parquet(f"{out}/quarantine/guest_batch")
+    merged = materialise(ingest.merge_guests(load_tables(spark, root).client, checked, as_of), f"{out}/outcome/client")
+    write_snapshot(merged, out, "client")
+    return merged
 
 
 def update_reservations(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

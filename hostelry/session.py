@@ -44,6 +44,13 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/hostelry/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write ran to its end, in order of their names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return sorted(str(f.getPath().getParent()) for f in found)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared root."""
     if not spark.sparkContext.getCheckpointDir():

@@ -43,14 +43,15 @@ def test_guest_rules_and_repeats(spark):
 def test_suite_defaults_and_ranges(spark):
     t = hotel(spark)
     batch = spark.createDataFrame(
-        [(1, 1000, 1), (2, 1001, 1), (3, 9998, 1), (4, 9999, 1), (5, 1003, 7), (6, 1003, 1)],
+        [(1, 1000, 1), (2, 1001, 1), (3, 9998, 1), (4, 9999, 1), (5, 1003, 7), (6, 1003, 1), (7, 1003, 1), (8, 1003, 7)],
         "seq long, suite_number int, suite_type_id long",
     )
     out = {r.seq: r for r in ingest.ingest_suites(t, batch).collect()}
     assert out[1].rules == "range" and out[4].rules == "range"
     assert out[2].rules == "primary_key"  # room 1001 is stored
     assert out[3].accepted and out[3].suite_status == 1
-    assert out[5].rules == "unknown_type" and out[6].rules == "primary_key"
+    assert out[5].rules == "unknown_type" and out[6].accepted  # a rejected row blocks nothing
+    assert out[7].rules == "primary_key" and out[8].rules == "primary_key,unknown_type"
 
 
 def test_status_null_passes_and_two_fails(spark):
@@ -66,12 +67,21 @@ def test_service_status_conversion(spark):
         (2, SENT, "Spa", Decimal("5.0000"), "x"),
         (3, SENT, "Spa", Decimal("5.0000"), "2"),
         (4, SENT, None, Decimal("5.0000"), "0"),
+        (5, SENT, "Spa", Decimal("5.0000"), "9" * 20),
     ]
     out = {r.seq: r for r in ingest.ingest_services(t, frame(spark, "service_batch", rows)).collect()}
     assert out[1].accepted and out[1].id == 8 and out[1].service_status == 1
     assert out[2].rules == "conversion" and out[2].service_status is None
     assert out[3].rules == "domain"
     assert out[4].rules == "not_null"
+    assert out[5].rules == "domain" and out[5].service_status is None  # too long to store
+
+
+def test_empty_contacts_pass_the_format_rules(spark):
+    row = lambda p, phone, email: (p, "Ann", "Test", d(1, 1, 1980), "1 Test Street", "2 Test Street", phone, email, None)
+    t = hotel(spark, client=[row("T1", "", ""), row("T2", " ", "a@b"), row("T3", "+1", "a@b.c")])
+    found = {(r.row_key, r.rule) for r in quality.check_contact_formats({"client": t.client}).collect()}
+    assert found == {("T2", "format:phone_number"), ("T2", "format:email")}
 
 
 def test_category_names_and_layouts(spark):
