@@ -122,7 +122,7 @@ def booking_conflicts(batch: DataFrame, reservation: DataFrame, overlap: str = "
 # Ordered admission
 
 
-def _with_islands(stays: DataFrame) -> DataFrame:
+def with_islands(stays: DataFrame) -> DataFrame:
     """Number the islands of each room: runs of stays that share days with one another.
     Stays of different islands never meet, so each island is decided apart. A new island
     begins where the arrival lies past every departure so far."""
@@ -182,7 +182,7 @@ def admit(candidates: DataFrame, overlap: str = "endpoints") -> DataFrame:
             yield pd.DataFrame({"seq": pd.Series(accepted, dtype="int64")})
 
     accepted = (
-        _with_islands(earliest)
+        with_islands(earliest)
         .select("seq", *order, "arrival", "departure")
         .repartition(*order)
         .sortWithinPartitions(*order, "seq")
@@ -368,4 +368,5 @@ __all__ = [
     "stored_double_bookings",
     "stored_requests_outside_stay",
     "suite_rates",
+    "with_islands",
 ]
