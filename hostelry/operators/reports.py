@@ -548,3 +548,52 @@ def duplicate_guests(t: Tables) -> DataFrame:
         .select("passport_number", *keys, F.col("passports").cast("bigint"))
         .distinct()
     )
+
+
+def services_ordered_together(service_request: DataFrame) -> DataFrame:
+    """Pairs of services that stays have, with how much more often than by chance.
+
+    Each stay becomes one sorted list of its services. Equal lists are counted together, and
+    only different lists are spelt out in pairs, which add up before they are shuffled."""
+    q = service_request.where("reservation_id is not null and service_id is not null")
+    stays = q.groupBy("reservation_id").agg(F.array_sort(F.collect_set("service_id")).alias("services"))
+    baskets = stays.groupBy("services").agg(F.count("*").alias("stays"))
+    firsts = baskets.select("services", "stays", F.posexplode("services").alias("at", "service_a"))
+    rest = F.slice("services", F.col("at") + 2, F.size("services"))
+    pairs = firsts.select("stays", "service_a", F.explode(rest).alias("service_b")).groupBy("service_a", "service_b").agg(
+        F.sum("stays").alias("stays_together")
+    )
+    single = firsts.groupBy("service_a").agg(F.sum("stays").alias("stays_a"))
+    other = single.select(F.col("service_a").alias("service_b"), F.col("stays_a").alias("stays_b"))
+    total = baskets.agg(F.sum("stays").alias("n"))
+    lift = F.col("stays_together").cast("double") * F.col("n") / (F.col("stays_a").cast("double") * F.col("stays_b"))
+    return pairs.join(single, "service_a").join(other, "service_b").join(total).select(
+        "service_a", "service_b", "stays_together", "stays_a", "stays_b", lift.alias("lift")
+    )
+
+
+def revpar_by_month(reservation: DataFrame, suite: DataFrame) -> DataFrame:
+    """Nights sold, average daily rate and revenue per available room-night of every calendar
+    month from the first to the last night. A stay is cut at month boundaries and earns the
+    same on each of its nights."""
+    r = reservation.where("arrival < departure").select("arrival", "departure", F.col("sum").cast("double").alias("amount"))
+    next_month = lambda month: F.add_months(month, 1)
+    months = lambda first, last: F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    pieces = r.select("*", F.explode(months(F.col("arrival"), F.date_sub("departure", 1))).alias("month"))
+    nights = F.datediff(F.least("departure", next_month(F.col("month"))), F.greatest("arrival", "month"))
+    sold = pieces.groupBy("month").agg(
+        F.sum(nights).cast("bigint").alias("sold_nights"),
+        F.sum(F.col("amount") * nights / F.datediff("departure", "arrival")).alias("room_revenue"),
+    )
+    span = sold.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null")
+    every = span.select(F.explode(months(F.col("first"), F.col("last"))).alias("month")).join(suite.agg(F.count("*").alias("rooms")))
+    sold_nights, revenue = (F.coalesce(c, F.lit(0)) for c in ("sold_nights", "room_revenue"))
+    available = F.col("rooms") * F.datediff(next_month(F.col("month")), F.col("month"))
+    return every.join(sold, "month", "left").select(
+        "month",
+        available.alias("available_nights"),
+        sold_nights.alias("sold_nights"),
+        revenue.cast("double").alias("room_revenue"),
+        F.when(sold_nights > 0, revenue / sold_nights).alias("adr"),
+        F.when(available > 0, revenue / available).alias("revpar"),
+    )

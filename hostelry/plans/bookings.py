@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.operators import bookings
+from hostelry.operators import availability, bookings
 from hostelry.operators.reports import DEFAULT_AS_OF
 from hostelry.sources import load_tables, read_feed, read_table
 
@@ -51,3 +51,8 @@ def past_dated_bookings(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 
 def stored_double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return bookings.stored_double_bookings(read_table(spark, root, "reservation"))
+
+
+def alternative_suites(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return availability.alternative_suites(read_feed(spark, root, "booking_batch"), t.reservation, t.suite)

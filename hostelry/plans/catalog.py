@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hostelry.plans import bookings, ingest, quality, reports, streams
+from hostelry.plans import bookings, ingest, nightly, quality, reports, streams
 
 JOBS = {
     name: getattr(reports, name)
@@ -37,6 +37,8 @@ JOBS = {
         "household_contacts",
         "vacancy_gaps",
         "duplicate_guests",
+        "services_ordered_together",
+        "revpar_by_month",
     ]
 }
 JOBS.update(
@@ -52,6 +54,7 @@ JOBS.update(
             "stored_requests_outside_stay",
             "past_dated_bookings",
             "stored_double_bookings",
+            "alternative_suites",
         ]
     }
 )
@@ -90,13 +93,22 @@ JOBS.update(
             "expand_service_requests",
             "load_hotel_tables",
             "cluster_reservations_by_suite",
+            "guest_feed_merge",
+            "relocate_double_bookings",
         ]
     }
 )
+JOBS["nightly_load"] = nightly.nightly_load
 JOBS.update(
     {
         name: getattr(streams, name)
-        for name in ["stream_bookings", "stream_guests", "stream_service_requests", "stream_reservations_per_suite"]
+        for name in [
+            "stream_bookings",
+            "stream_guests",
+            "stream_service_requests",
+            "stream_stay_changes",
+            "stream_reservations_per_suite",
+        ]
     }
 )
 
@@ -168,5 +180,12 @@ PURPOSES = {
     "stream_bookings": "booking feed admitted continuously, same outcome as one batch",
     "stream_guests": "guest feed registered continuously, same outcome as one batch",
     "stream_service_requests": "request feed validated continuously, same outcome as one batch",
+    "stream_stay_changes": "stay changes applied continuously, each seeing all earlier ones",
+    "guest_feed_merge": "every guest after the registration feed added new ones and updated contacts",
+    "relocate_double_bookings": "double-booked stays with a free room of the same category for each",
+    "alternative_suites": "free rooms of the same category for requests whose room is taken",
+    "services_ordered_together": "pairs of services in one stay, and how much more often than by chance",
+    "revpar_by_month": "nights sold, daily rate and revenue per available room-night by month",
+    "nightly_load": "all five feeds loaded in dependency order, with the changed tables written",
     "stream_reservations_per_suite": "running reservation counts per room from a stream",
 }

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostelry.operators import expand, ingest, reports, views
+from hostelry.operators import availability, expand, ingest, reports, views
 from hostelry.operators.bookings import parsed_bookings
 from hostelry.operators.reports import DEFAULT_AS_OF
 from hostelry.plans.store import load_delivery, materialise, output_dir, store_outcome, write_snapshot
@@ -72,6 +72,18 @@ def update_reservations(spark: SparkSession, root: str, warehouse: str | None =
     return outcome
 
 
+def relocate_double_bookings(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Move double-booked stays to free rooms of their category; writes a new reservation
+    snapshot."""
+    out = output_dir(spark, "relocate_double_bookings", warehouse)
+    t = load_tables(spark, root)
+    moves = materialise(availability.relocate_double_bookings(t.reservation, t.suite), f"{out}/outcome/relocations")
+    new = moves.where("new_suite_number is not null").select("id", "new_suite_number")
+    moved = t.reservation.join(new, "id", "left")
+    write_snapshot(moved.withColumn("suite_number", F.coalesce("new_suite_number", "suite_number")), out, "reservation")
+    return moves
+
+
 DELETE_KEYS = [1, 29, 30, 99]
 LAYOUT_NOTE = "hostelry: rows laid out by key"
 
@@ -234,6 +246,7 @@ __all__ = [
     "load_hotel_tables",
     "lookup_reservations",
     "rejections_by_rule",
+    "relocate_double_bookings",
     "update_reservations",
 ]
 

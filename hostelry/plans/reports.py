@@ -128,3 +128,12 @@ def vacancy_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_guests(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_guests(load_tables(spark, root))
+
+
+def services_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    return reports.services_ordered_together(load_tables(spark, root).service_request)
+
+
+def revpar_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return reports.revpar_by_month(t.reservation, t.suite)
