@@ -16,5 +16,8 @@ def bounded_sample(rows: DataFrame, text: str, label: str, limit: int) -> DataFr
     shares = [F.lit(x) for r in totals for x in (r[label], int(min(1.0, limit / r["count"]) * _SHARES))]
     if not shares:
         return rows
+    most = max(min(1.0, limit / r["count"]) for r in totals)
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col(text)), F.lit(_SHARES))
+    # The first condition is about the text alone, so it applies where the texts are read.
+    rows = rows.where(drawn < int(most * _SHARES))
     return rows.where(drawn < F.element_at(F.create_map(*shares), F.col(label))).dropDuplicates([text, label])

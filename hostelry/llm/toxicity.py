@@ -1,11 +1,10 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
 Two character models, of toxic and of ordinary text, read each word. Both discount their own
-counts and give the freed mass to one shared model of all labelled text. What a class has of a
-continuation is discounted by a fixed amount, or by ``EXCESS`` times what the shared model
-expects there if that is more. So an expression too rare to tell the classes apart, or about
-as common in one as in the other, gets nearly the same likelihood from both. A document's
-evidence is the difference of its two log-likelihoods over all words, per word. A logistic
+counts and give the freed mass to one shared model of all labelled text, so an expression too
+rare to tell the classes apart gets nearly the same likelihood from both. A document's
+evidence is the log-likelihood ratio of its words per word, leaving out words whose ratio
+lies within ``MARGIN``: those are as likely as the shared counts already say. A logistic
 curve fitted on labelled documents that the models did not see turns it into a score.
 
 Null and empty texts, and texts without a letter, have no evidence; their score is that of
@@ -16,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +27,9 @@ from hostelry.llm.pieces import PieceScores
 from hostelry.llm.samples import bounded_sample
 
 ORDER = 6
-CLASS_DISCOUNT = 6.0
+CLASS_DISCOUNT = 3.0
 SHARED_DISCOUNT = 0.75
-EXCESS = 1.6
+MARGIN = 2.5
 THRESHOLD = 0.3
 _ALPHABET = 200
 _WORD = re.compile(r"[^\W\d_]+")
@@ -54,9 +53,9 @@ class ToxicityModel:
         return total
 
     def score_piece(self, piece: str) -> tuple[float, int]:
-        """Summed log-likelihood ratio and number of words."""
+        """Toxic evidence and number of words."""
         words = _WORD.findall(piece.lower())
-        return sum(map(self.word_ratio, words)), len(words)
+        return sum(r for r in map(self.word_ratio, words) if r > MARGIN), len(words)
 
     def score(self, evidence: float, words: float) -> float:
         return 1.0 / (1.0 + math.exp(-self.slope * _feature(evidence / max(words, 1.0)) - self.offset))
@@ -71,36 +70,25 @@ def _steps(word: str) -> Iterator[tuple[str, str]]:
 
 
 def _feature(evidence_per_word: float) -> float:
-    """Large values drawn together, so that one clear insult weighs about as much as many."""
-    return math.asinh(100 * evidence_per_word)
+    return math.log(evidence_per_word + 0.01)
 
 
 class _Counts:
-    """Counts of characters by context, with the mass that their discounts free."""
+    """Counts of characters by context, with the mass that a discount frees."""
 
     def __init__(self, grams: dict[str, float], discount: float):
-        self.grams = grams
+        self.grams, self.discount = grams, discount
         self.total: dict[str, float] = defaultdict(float)
+        self.freed: dict[str, float] = defaultdict(float)
         for gram, n in grams.items():
             self.total[gram[:-1]] += n
-        self._discount({gram: min(n, discount) for gram, n in grams.items()})
-
-    def _discount(self, taken: dict[str, float]) -> None:
-        self.taken = taken
-        self.freed: dict[str, float] = defaultdict(float)
-        for gram, n in taken.items():
-            self.freed[gram[:-1]] += n
-
-    def discount_expected(self, shared: Callable[[str], float], discount: float) -> None:
-        """Take ``EXCESS`` times the count that ``shared`` expects, but ``discount`` at least."""
-        expected = lambda gram: EXCESS * self.total[gram[:-1]] * shared(gram)
-        self._discount({gram: min(n, max(discount, expected(gram))) for gram, n in self.grams.items()})
+            self.freed[gram[:-1]] += min(n, discount)
 
     def smooth(self, gram: str, backoff: float) -> float:
         total = self.total.get(gram[:-1])
         if not total:
             return backoff
-        own = self.grams.get(gram, 0.0) - self.taken.get(gram, 0.0)
+        own = max(self.grams.get(gram, 0.0) - self.discount, 0.0)
         return (own + self.freed[gram[:-1]] * backoff) / total
 
 
@@ -132,8 +120,6 @@ def estimate(ordinary: dict[str, int], toxic: dict[str, int]) -> ToxicityModel:
         return memo[key]
 
     plain, bad = (_Counts(c, CLASS_DISCOUNT) for c in classes)
-    for counts in (plain, bad):
-        counts.discount_expected(lambda gram: shared(gram, 0), CLASS_DISCOUNT)
     ratios = {}
     for gram in levels[0].grams:
         backoff = shared(gram, 0)
@@ -164,7 +150,9 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
         F.col("text").isNotNull() & F.col("toxic").isin(0, 1)
     )
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    sample = bounded_sample(rows, "text", "toxic", max_per_class).withColumn("for_curve", F.pmod(F.xxhash64(F.lit("curve"), "text"), F.lit(4)) == 0)
+    # One class at a time, so that each choice is made before texts and labels are joined.
+    of_class = lambda label: bounded_sample(rows.where(F.col("toxic") == label), "text", "toxic", max_per_class)
+    sample = of_class(1).unionByName(of_class(0)).withColumn("for_curve", F.pmod(F.xxhash64(F.lit("curve"), "text"), F.lit(4)) == 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

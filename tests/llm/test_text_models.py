@@ -88,7 +88,7 @@ def _plain_ratio(word, classes):
         return smoothed(table, gram, lambda g, n: toxicity.SHARED_DISCOUNT, lambda g: shared(g[1:], shorter))
 
     both = counts[0] + counts[1]
-    discount = lambda g, n: max(toxicity.CLASS_DISCOUNT, toxicity.EXCESS * n * shared(g, both))
+    discount = lambda g, n: toxicity.CLASS_DISCOUNT
     total = 0.0
     for i in range(1, len(word) + 2):
         gram = f"^{word}$"[max(0, i - toxicity.ORDER + 1) : i + 1]
