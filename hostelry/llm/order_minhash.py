@@ -5,8 +5,13 @@ hash values fall into ``CELLS`` equal ranges; in each, the two smallest are sele
 into text order and hashed together. Two texts agree in a cell when they share the same word
 pairs in the same order. The likeness is the share of agreeing cells.
 
-Words end at spaces. Null texts count as empty, and all empty texts have the same
-fingerprint. A text of one word is that word."""
+Words end at white space. Scripts without spaces, and long strings such as encoded data, would
+make one word of a whole passage, so a word of more than ``LONGEST_WORD`` letters is replaced by
+all its overlapping runs of ``RUN`` letters. An edit then changes only the runs it touches.
+
+Null texts count as empty, and all empty texts have the same fingerprint. A text of one word is
+that word. Repeated texts have equal fingerprints. Only the text is read, so further columns may
+have any name."""
 
 from __future__ import annotations
 
@@ -14,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CELLS = 64
+LONGEST_WORD = 24
+RUN = 6
 #: The low bits of a value hold the place in the text, the others its hash. Beyond 2^26
 #: words, places that differ by a multiple of that count as equal.
 _PLACE_BITS = 26
@@ -30,9 +37,18 @@ def _hashed_at(value: Column, place: Column) -> Column:
     return value.bitwiseAND(F.lit(~_PLACES)).bitwiseOR(place.cast("bigint").bitwiseAND(F.lit(_PLACES)))
 
 
+def _words(text: Column) -> Column:
+    """The words in text order, long ones as their overlapping runs of letters."""
+    words = F.split(F.coalesce(text, F.lit("")), r"\s+")
+    runs = lambda w: F.regexp_extract_all(w, F.lit(f"(?=(.{{{RUN}}}))"), F.lit(1))
+    is_long = lambda w: F.length(w) > LONGEST_WORD
+    cut = lambda ws: F.flatten(F.transform(ws, lambda w: F.when(is_long(w), runs(w)).otherwise(F.array(w))))
+    return _let(words, lambda ws: F.when(F.exists(ws, is_long), cut(ws)).otherwise(ws))
+
+
 def _sorted_pairs(text: Column) -> Column:
     """Hash and place of every word with its successor, in order."""
-    words = F.split(F.coalesce(text, F.lit("")), " ")
+    words = _words(text)
     pairs = _let(words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.xxhash64(a, b)))
     return F.array_sort(F.transform(pairs, _hashed_at))
 

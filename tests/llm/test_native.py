@@ -1,9 +1,13 @@
 """Sharding, fingerprints, chat formatting and neighbours against plain Python."""
 
+import functools
 import random
+import re
+import struct
 from collections import Counter
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from hostelry.llm import chat, neighbours, order_minhash, sharding
@@ -43,6 +47,48 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert 0.1 < near["edited"][0] < near["same"][0] and near["swapped"][0] < 0.9 and near["repeated"][0] < 0.9
 
 
+def _plain_fingerprint(text):
+    """The cells of a text, computed step by step with dictionaries and lists."""
+    words = []
+    for word in re.split(r"[ \t\n\v\f\r]+", text or ""):
+        n = order_minhash.RUN
+        words += [word[i : i + n] for i in range(len(word) - n + 1)] if len(word) > order_minhash.LONGEST_WORD else [word]
+    chained = lambda values: functools.reduce(lambda seed, v: xxhash.xxh64_intdigest(v, seed), values, 42)
+    high = lambda h: (h - (h >> 63 << 64)) >> 26  # signed, without the bits that hold the place
+    as_long = lambda n: struct.pack("<q", n)
+    seen, cells = Counter(), {}
+    for place, pair in enumerate(zip(words, words[1:] + [None])):
+        content = high(chained([w.encode() for w in pair if w is not None]))
+        numbered = high(chained([as_long(content), struct.pack("<i", seen[content])]))
+        seen[content] += 1
+        cells.setdefault(numbered >> 32, []).append((numbered, place))
+    found = set()
+    for cell, members in cells.items():
+        in_order = sorted(sorted(members)[:2], key=lambda m: m[1])
+        found.add((cell << 58 | chained([as_long(m) for m, _ in in_order]) >> 6) & (1 << 64) - 1)
+    return {f"{v:016x}" for v in found}
+
+
+def test_fingerprints_equal_a_plain_calculation(spark):
+    rng = random.Random(8)
+    # Made-up texts: repeated words, a word per line, a script without spaces, one long word.
+    kana = "".join(chr(rng.randrange(0x3041, 0x3097)) for _ in range(900))
+    texts = [
+        None, "", "word", "a a a a a b a a", " two  spaces ", "one\nword\ton\r\neach line\n", kana, "x" * 3000, "x" * 24 + " " + "y" * 25,
+        " ".join(rng.choice("abcdefgh") for _ in range(2000)), kana[:450] + "\u6f22" + kana[451:],
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", order_minhash.as_text(order_minhash.order_minhash(F.col("t"))).alias("p"))
+    found = {r.i: {r.p[at : at + 16] for at in range(0, len(r.p), 16)} for r in rows.collect()}
+    assert found == {i: _plain_fingerprint(t) for i, t in enumerate(texts)}
+    assert len(found[6] & found[10]) > 0.8 * order_minhash.CELLS  # one letter of 900 was changed
+
+
+def test_fingerprint_of_a_very_long_text(spark):
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(300_000)), lambda i: i.cast("string")))
+    likeness = order_minhash.likeness(order_minhash.order_minhash(text), order_minhash.order_minhash(F.concat(text, F.lit(" end"))))
+    assert spark.range(1).select(likeness.alias("n")).first().n > 0.95
+
+
 def test_best_branch_is_formatted_and_read_back(spark):
     # A made-up tree: the reply with the better mean score wins; a circle has no path.
     rows = [
