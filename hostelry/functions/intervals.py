@@ -4,7 +4,9 @@ A stay covers whole days. Joining stays only on the room would pair every stay o
 with every other, and rooms are few while stays grow without bound. Instead every interval
 is cut into fixed-width blocks of days, and joins use (room, block) as the equi-join key
 with the interval test as a residual condition. A pair is counted once, in the first block
-the two intervals share. The calendar is bounded (a few thousand days), so the number of
+the two intervals share. Where intervals may be long, the blocks come in several widths and an
+interval uses the narrowest at least as long as itself, so that it touches two at most; a day
+looks for intervals in its block of every width. The calendar is bounded (a few thousand days), so the number of
 distinct (room, day) or (room, arrival, departure) values stays bounded however many stays
 there are; the heavy paths aggregate to those grains before they join."""
 
@@ -14,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLOCK_DAYS = 32
+#: Days per block: a month, a few years, and more than all dates there are.
+BLOCK_WIDTHS = (BLOCK_DAYS, 1024, 1 << 23)
 
 
 def day_number(col: Column) -> Column:
@@ -29,6 +33,24 @@ def span_blocks(lo: Column, hi: Column) -> Column:
     return F.sequence(block_of(F.least(lo, hi)), block_of(F.greatest(lo, hi)))
 
 
+def _block(width: Column, day: Column) -> Column:
+    return F.struct(width.alias("width"), F.floor(day_number(day) / width).cast("int").alias("number"))
+
+
+def blocks_of_interval(lo: Column, hi: Column) -> Column:
+    """The one or two blocks that hold the days from ``lo`` to ``hi``, however many."""
+    days = F.datediff(hi, lo)
+    width = F.lit(BLOCK_WIDTHS[-1])
+    for narrower in reversed(BLOCK_WIDTHS[:-1]):
+        width = F.when(days < narrower, F.lit(narrower)).otherwise(width)
+    return F.array_distinct(F.array(_block(width, lo), _block(width, hi)))
+
+
+def blocks_of_day(day: Column) -> Column:
+    """The blocks in which intervals holding this day are found, one of each width."""
+    return F.array(*[_block(F.lit(w), day) for w in BLOCK_WIDTHS])
+
+
 def contains_point(arrival: Column, departure: Column, day: Column) -> Column:
     return (arrival <= day) & (day <= departure)
 

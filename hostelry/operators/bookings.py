@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostelry.functions import as_of_literal, at_midnight, parse_date_text
-from hostelry.functions.intervals import BLOCK_DAYS, CLASH, block_of, contains_point, span_blocks
+from hostelry.functions.intervals import (
+    BLOCK_DAYS,
+    CLASH,
+    block_of,
+    blocks_of_day,
+    blocks_of_interval,
+    contains_point,
+    span_blocks,
+)
 from hostelry.schema import MONEY, Tables
 
 OVERLAP_RULES = ("endpoints", "closed")
@@ -74,6 +82,15 @@ def stay_intervals(reservation: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(stays: DataFrame, *roles: tuple[Column, Column]) -> DataFrame:
+    """One row per block and role in which a stay is looked for."""
+
+    def keys(role: Column, blocks: Column) -> Column:
+        return F.transform(blocks, lambda b: F.struct(role.alias("begins_within"), b.alias("block")))
+
+    return stays.withColumn("_block", F.explode(F.concat(*[keys(*r) for r in roles])))
+
+
 def conflict_counts(candidates: DataFrame, stays: DataFrame, overlap: str = "endpoints") -> DataFrame:
     """For each candidate (seq, suite_number, arrival, departure): the number of stays in
     ``stays`` (suite_number, arrival, departure, _n) of the same room that clash with it.
@@ -89,21 +106,25 @@ def conflict_counts(candidates: DataFrame, stays: DataFrame, overlap: str = "end
     if overlap == "endpoints":
         # Containment of a point needs sa <= sd; each candidate probes two points, and a
         # stay holding both is counted at the arrival only.
-        s = s.where(F.col("_sa") <= F.col("_sd")).withColumn("_block", F.explode(span_blocks(F.col("_sa"), F.col("_sd"))))
+        s = s.where(F.col("_sa") <= F.col("_sd")).withColumn("_block", F.explode(blocks_of_interval(F.col("_sa"), F.col("_sd"))))
         points = c.select(
             "seq", "_suite", "_a", "_d", F.explode(F.array_distinct(F.array(F.col("_a"), F.col("_d")))).alias("_p")
-        ).withColumn("_block", block_of(F.col("_p")))
+        ).withColumn("_block", F.explode(blocks_of_day(F.col("_p"))))
         hits = points.join(s, ["_suite", "_block"], "inner").where(contains_point(F.col("_sa"), F.col("_sd"), F.col("_p")))
         first_point = (F.col("_p") == F.col("_a")) | ~contains_point(F.col("_sa"), F.col("_sd"), F.col("_a"))
         hits = hits.where(first_point)
     else:
-        s = s.withColumn("_block", F.explode(span_blocks(F.col("_sa"), F.col("_sd"))))
-        spans = c.withColumn("_block", F.explode(span_blocks(F.col("_a"), F.col("_d"))))
-        hits = spans.join(s, ["_suite", "_block"], "inner").where(
+        # Of two stays that share days, one begins while the other lasts. Those that begin
+        # together count as the candidate beginning within the stored stay.
+        begins_within, lasts = F.lit(True), F.lit(False)
+        first, last = F.least("_a", "_d"), F.greatest("_a", "_d")
+        c = _in_blocks(c, (begins_within, blocks_of_day(first)), (lasts, blocks_of_interval(first, last)))
+        first, last = F.least("_sa", "_sd"), F.greatest("_sa", "_sd")
+        s = _in_blocks(s, (begins_within, blocks_of_interval(first, last)), (lasts, blocks_of_day(first)))
+        hits = c.join(s, ["_suite", "_block"], "inner").where(
             CLASH["closed"](F.col("_sa"), F.col("_sd"), F.col("_a"), F.col("_d"))
+            & (F.col("_block.begins_within") == (F.least("_sa", "_sd") <= F.least("_a", "_d")))
         )
-        first_shared = F.greatest(block_of(F.least("_a", "_d")), block_of(F.least("_sa", "_sd")))
-        hits = hits.where(F.col("_block") == first_shared)
     return hits.groupBy("seq").agg(F.sum("_n").cast("bigint").alias("conflict_count"))
 
 
