@@ -33,22 +33,23 @@ def span_blocks(lo: Column, hi: Column) -> Column:
     return F.sequence(block_of(F.least(lo, hi)), block_of(F.greatest(lo, hi)))
 
 
-def _block(width: Column, day: Column) -> Column:
-    return F.struct(width.alias("width"), F.floor(day_number(day) / width).cast("int").alias("number"))
+def _block(level: int, day: Column) -> Column:
+    """A number for the day's block among the blocks of all widths."""
+    return F.floor(day_number(day) / BLOCK_WIDTHS[level]) * len(BLOCK_WIDTHS) + level
 
 
 def blocks_of_interval(lo: Column, hi: Column) -> Column:
     """The one or two blocks that hold the days from ``lo`` to ``hi``, however many."""
-    days = F.datediff(hi, lo)
-    width = F.lit(BLOCK_WIDTHS[-1])
-    for narrower in reversed(BLOCK_WIDTHS[:-1]):
-        width = F.when(days < narrower, F.lit(narrower)).otherwise(width)
-    return F.array_distinct(F.array(_block(width, lo), _block(width, hi)))
+    both = [F.array(_block(level, lo), _block(level, hi)) for level in range(len(BLOCK_WIDTHS))]
+    blocks = both[-1]
+    for width, narrower in reversed(list(zip(BLOCK_WIDTHS, both[:-1]))):
+        blocks = F.when(F.datediff(hi, lo) < width, narrower).otherwise(blocks)
+    return F.array_distinct(blocks)
 
 
 def blocks_of_day(day: Column) -> Column:
     """The blocks in which intervals holding this day are found, one of each width."""
-    return F.array(*[_block(F.lit(w), day) for w in BLOCK_WIDTHS])
+    return F.array(*[_block(level, day) for level in range(len(BLOCK_WIDTHS))])
 
 
 def contains_point(arrival: Column, departure: Column, day: Column) -> Column:

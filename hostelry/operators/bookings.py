@@ -82,15 +82,6 @@ def stay_intervals(reservation: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(stays: DataFrame, *roles: tuple[Column, Column]) -> DataFrame:
-    """One row per block and role in which a stay is looked for."""
-
-    def keys(role: Column, blocks: Column) -> Column:
-        return F.transform(blocks, lambda b: F.struct(role.alias("begins_within"), b.alias("block")))
-
-    return stays.withColumn("_block", F.explode(F.concat(*[keys(*r) for r in roles])))
-
-
 def conflict_counts(candidates: DataFrame, stays: DataFrame, overlap: str = "endpoints") -> DataFrame:
     """For each candidate (seq, suite_number, arrival, departure): the number of stays in
     ``stays`` (suite_number, arrival, departure, _n) of the same room that clash with it.
@@ -116,14 +107,17 @@ def conflict_counts(candidates: DataFrame, stays: DataFrame, overlap: str = "end
     else:
         # Of two stays that share days, one begins while the other lasts. Those that begin
         # together count as the candidate beginning within the stored stay.
-        begins_within, lasts = F.lit(True), F.lit(False)
+        def in_blocks(stays: DataFrame, begins_within: Column, lasts: Column) -> DataFrame:
+            roles = stays.withColumn("_within", F.explode(F.array(F.lit(True), F.lit(False))))
+            return roles.withColumn("_block", F.explode(F.when(F.col("_within"), begins_within).otherwise(lasts)))
+
         first, last = F.least("_a", "_d"), F.greatest("_a", "_d")
-        c = _in_blocks(c, (begins_within, blocks_of_day(first)), (lasts, blocks_of_interval(first, last)))
-        first, last = F.least("_sa", "_sd"), F.greatest("_sa", "_sd")
-        s = _in_blocks(s, (begins_within, blocks_of_interval(first, last)), (lasts, blocks_of_day(first)))
-        hits = c.join(s, ["_suite", "_block"], "inner").where(
+        stored_first, stored_last = F.least("_sa", "_sd"), F.greatest("_sa", "_sd")
+        c = in_blocks(c, blocks_of_day(first), blocks_of_interval(first, last))
+        s = in_blocks(s, blocks_of_interval(stored_first, stored_last), blocks_of_day(stored_first))
+        hits = c.join(s, ["_suite", "_within", "_block"], "inner").where(
             CLASH["closed"](F.col("_sa"), F.col("_sd"), F.col("_a"), F.col("_d"))
-            & (F.col("_block.begins_within") == (F.least("_sa", "_sd") <= F.least("_a", "_d")))
+            & (F.col("_within") == (stored_first <= first))
         )
     return hits.groupBy("seq").agg(F.sum("_n").cast("bigint").alias("conflict_count"))
 
