@@ -1,4 +1,5 @@
-"""Free rooms: alternatives for taken ones, and new rooms for double bookings.
+"""Free rooms: what can still be sold, alternatives for taken rooms, and new rooms for double
+bookings.
 
 A room's stays leave *free stretches* of days between them. A room is free for a stay if one of
 its stretches holds all of the stay's days, so counting rooms becomes counting stretches, and
@@ -7,6 +8,8 @@ what is left follows the rooms and the calendar, not the number of stays."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hostelry.functions.intervals import day_number
 from hostelry.operators import bookings
+from hostelry.schema import MONEY
 
 #: Day numbers before and after any date.
 FIRST_DAY, LAST_DAY = -(10**7), 10**7
@@ -127,3 +131,35 @@ def relocate_double_bookings(reservation: DataFrame, suite: DataFrame) -> DataFr
         .applyInPandas(_place, "id bigint, new_suite_number int")
     )
     return displaced.join(placed, "id", "left").select("id", "suite_number", "arrival", "departure", "new_suite_number")
+
+
+def stay_availability(
+    suite_type: DataFrame, suite: DataFrame, reservation: DataFrame, first_day: dt.date, days: int = 365, max_nights: int = 14
+) -> DataFrame:
+    """For each category, arrival day and length of stay: the rooms that are free throughout,
+    turnover days included, and the price. What cannot be sold is listed with no free room."""
+    first = (first_day - dt.date(1970, 1, 1)).days
+    last = first + days - 1
+    day = {c: day_number(F.col(c)) for c in ("arrival", "departure")}
+    near = reservation.where("arrival < departure").where((day["departure"] >= first) & (day["arrival"] <= last + max_nights))
+    free = free_stretches(suite, near.select("suite_number", day["arrival"].alias("lo"), day["departure"].alias("hi")))
+    # A stretch allows a stay from each of its days but the last to any later one.
+    spans = free.select("suite_type_id", F.greatest("lo", F.lit(first)).alias("lo"), F.least("hi", F.lit(last + max_nights)).alias("hi"))
+    spans = spans.where((F.col("lo") < F.col("hi")) & (F.col("lo") <= last)).groupBy("suite_type_id", "lo", "hi").agg(F.count("*").alias("rooms"))
+    starts = spans.withColumn("day", F.explode(F.sequence("lo", F.least(F.col("hi") - 1, F.lit(last)))))
+    longest = starts.groupBy("suite_type_id", "day", F.least(F.col("hi") - F.col("day"), F.lit(max_nights)).alias("longest"))
+    free_rooms = (
+        longest.agg(F.sum("rooms").alias("rooms"))
+        .select("suite_type_id", "day", "rooms", F.explode(F.sequence(F.lit(1), F.col("longest"))).alias("nights"))
+        .groupBy("suite_type_id", "day", "nights")
+        .agg(F.sum("rooms").alias("free_suites"))
+    )
+    every = suite_type.select(F.col("id").alias("suite_type_id"), "price", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    every = every.withColumn("nights", F.explode(F.sequence(F.lit(1), F.lit(max_nights))))
+    return every.join(free_rooms, ["suite_type_id", "day", "nights"], "left").select(
+        "suite_type_id",
+        F.date_from_unix_date("day").alias("arrival"),
+        "nights",
+        F.coalesce("free_suites", F.lit(0)).cast("bigint").alias("free_suites"),
+        (F.col("price") * F.col("nights")).cast(MONEY).alias("sum"),
+    )

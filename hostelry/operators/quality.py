@@ -27,6 +27,7 @@ from hostelry.schema import (
     SUITE_NUMBER_MAX,
     SUITE_NUMBER_MIN,
     SUITE_VARIANTS,
+    UNIQUE_KEYS,
     WIDTHS,
 )
 
@@ -222,18 +223,17 @@ def check_primary_keys(frames: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def unique_rule(name: str) -> str:
+    return f"unique:{','.join(UNIQUE_KEYS[name])}"
+
+
 def check_unique_keys(frames: dict[str, DataFrame]) -> DataFrame:
     """Every row of a category name, or of a (variant, beds, rooms) layout, held twice."""
     parts = []
-    specs = {
-        "suite_type": (["name"], "unique:name"),
-        "suite_type_spec": (["suite_variant", "beds_count", "rooms_count"], "unique:suite_variant,beds_count,rooms_count"),
-    }
-    for name in _present(frames, specs):
-        cols, rule = specs[name]
+    for name in _present(frames, UNIQUE_KEYS):
+        cols, rule = UNIQUE_KEYS[name], unique_rule(name)
         df = frames[name]
-        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        shared = df.where(present).groupBy(*cols).count().where("count > 1").drop("count")
+        shared = df.dropna(subset=cols).groupBy(*cols).count().where("count > 1").drop("count")
         hit = df.join(shared, cols, "left_semi")
         parts.append(hit.select(F.lit(name).alias("table_name"), _row_key(name).alias("row_key"), F.lit(rule).alias("rule")))
     return _union(parts)
@@ -267,18 +267,21 @@ CHECKS = (
 )
 
 
+def check_request_dates(service_request: DataFrame, reservation: DataFrame) -> DataFrame:
+    """Requests dated outside the stay they are billed to."""
+    from hostelry.operators.bookings import stored_requests_outside_stay
+
+    outside = stored_requests_outside_stay(service_request, reservation)
+    return outside.select(F.lit("service_request").alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("outside_stay").alias("rule"))
+
+
 def audit_stored_tables(frames: dict[str, DataFrame]) -> DataFrame:
     """Every rule violation in the stored tables, plus requests dated outside their stay.
 
     All row rules of a table are evaluated in one scan of it; the key rules are joins and
     aggregates; the union is made distinct once."""
-    from hostelry.operators.bookings import stored_requests_outside_stay
-
     stored = {n: df for n, df in frames.items() if n not in FEEDS}
     parts = [violations(df, name, row_rule_flags(name, df)) for name, df in stored.items()]
     parts += [check_primary_keys(stored), check_unique_keys(stored), check_foreign_keys(stored)]
-    outside = stored_requests_outside_stay(stored["service_request"], stored["reservation"])
-    parts.append(
-        outside.select(F.lit("service_request").alias("table_name"), F.col("id").cast("string").alias("row_key"), F.lit("outside_stay").alias("rule"))
-    )
+    parts.append(check_request_dates(stored["service_request"], stored["reservation"]))
     return _union(parts)

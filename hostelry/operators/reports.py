@@ -586,9 +586,9 @@ def revpar_by_month(reservation: DataFrame, suite: DataFrame) -> DataFrame:
         F.sum(F.col("amount") * nights / F.datediff("departure", "arrival")).alias("room_revenue"),
     )
     span = sold.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null")
-    every = span.select(F.explode(months(F.col("first"), F.col("last"))).alias("month")).join(suite.agg(F.count("*").alias("rooms")))
+    every = span.select(F.explode(months(F.col("first"), F.col("last"))).alias("month"))
     sold_nights, revenue = (F.coalesce(c, F.lit(0)) for c in ("sold_nights", "room_revenue"))
-    available = F.col("rooms") * F.datediff(next_month(F.col("month")), F.col("month"))
+    available = suite.agg(F.count("*")).scalar() * F.datediff(next_month(F.col("month")), F.col("month"))
     return every.join(sold, "month", "left").select(
         "month",
         available.alias("available_nights"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hostelry.plans import bookings, ingest, nightly, quality, reports, streams
+from hostelry.plans import bookings, ingest, nightly, quality, reports, streams, upkeep
 
 JOBS = {
     name: getattr(reports, name)
@@ -39,6 +39,9 @@ JOBS = {
         "duplicate_guests",
         "services_ordered_together",
         "revpar_by_month",
+        "booking_pace",
+        "forecast_demand",
+        "stay_availability",
     ]
 }
 JOBS.update(
@@ -99,6 +102,8 @@ JOBS.update(
     }
 )
 JOBS["nightly_load"] = nightly.nightly_load
+JOBS["clean_stored_tables"] = upkeep.clean_stored_tables
+JOBS["erase_past_guests"] = upkeep.erase_past_guests
 JOBS.update(
     {
         name: getattr(streams, name)
@@ -186,6 +191,11 @@ PURPOSES = {
     "alternative_suites": "free rooms of the same category for requests whose room is taken",
     "services_ordered_together": "pairs of services in one stay, and how much more often than by chance",
     "revpar_by_month": "nights sold, daily rate and revenue per available room-night by month",
+    "booking_pace": "how much of each arrival month's demand had come in by each number of days before",
+    "forecast_demand": "stays expected in the house per category and night of the coming quarter",
+    "stay_availability": "rooms free throughout and the price, per category, arrival day and length of stay",
+    "clean_stored_tables": "rules broken by stored rows, with cleaned tables and quarantined rows written",
+    "erase_past_guests": "every stay with a substitute for guests long gone, whose personal data is erased",
     "nightly_load": "all five feeds loaded in dependency order, with the changed tables written",
     "stream_reservations_per_suite": "running reservation counts per room from a stream",
 }

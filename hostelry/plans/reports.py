@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hostelry.operators import reports, views
-from hostelry.sources import load_tables
+from hostelry.operators import availability, demand, reports, views
+from hostelry.sources import load_tables, read_feed
 
 COUNT_PATTERNS = ["Garden Room A", "Garden%", "Résidence%", "garden%", "%Apartment C"]
 
@@ -137,3 +139,19 @@ def services_ordered_together(spark: SparkSession, root: str) -> DataFrame:
 def revpar_by_month(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return reports.revpar_by_month(t.reservation, t.suite)
+
+
+def booking_pace(spark: SparkSession, root: str) -> DataFrame:
+    return demand.booking_pace(read_feed(spark, root, "booking_batch"))
+
+
+def forecast_demand(spark: SparkSession, root: str, first_night: dt.date = dt.date(2026, 1, 1), nights: int = 90) -> DataFrame:
+    t = load_tables(spark, root)
+    return demand.forecast_demand(t.reservation, t.suite, first_night, nights)
+
+
+def stay_availability(
+    spark: SparkSession, root: str, first_day: dt.date = dt.date(2024, 6, 15), days: int = 365, max_nights: int = 14
+) -> DataFrame:
+    t = load_tables(spark, root)
+    return availability.stay_availability(t.suite_type, t.suite, t.reservation, first_day, days, max_nights)

@@ -187,6 +187,12 @@ REQUIRED: dict[str, list[str]] = {
     "service_batch": ["service_name", "service_price", "service_status"],
 }
 
+# Columns whose values together identify a row besides its key.
+UNIQUE_KEYS: dict[str, list[str]] = {
+    "suite_type": ["name"],
+    "suite_type_spec": ["suite_variant", "beds_count", "rooms_count"],
+}
+
 # Allowed value sets (CHECK ... IN), compared exactly.
 SUITE_VARIANTS = ("ROOM", "APARTMENT")
 STATUSES = (0, 1)
