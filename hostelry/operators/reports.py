@@ -565,9 +565,9 @@ def services_ordered_together(service_request: DataFrame) -> DataFrame:
     )
     single = firsts.groupBy("service_a").agg(F.sum("stays").alias("stays_a"))
     other = single.select(F.col("service_a").alias("service_b"), F.col("stays_a").alias("stays_b"))
-    total = baskets.agg(F.sum("stays").alias("n"))
-    lift = F.col("stays_together").cast("double") * F.col("n") / (F.col("stays_a").cast("double") * F.col("stays_b"))
-    return pairs.join(single, "service_a").join(other, "service_b").join(total).select(
+    total = baskets.agg(F.sum("stays")).scalar()
+    lift = F.col("stays_together").cast("double") * total / (F.col("stays_a").cast("double") * F.col("stays_b"))
+    return pairs.join(single, "service_a").join(other, "service_b").select(
         "service_a", "service_b", "stays_together", "stays_a", "stays_b", lift.alias("lift")
     )
 
