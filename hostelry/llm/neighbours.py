@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostelry.llm.samples import bounded_sample
+from hostelry.llm.samples import sampled_rows
 from hostelry.session import ensure_checkpoint_dir
 
 BRANCHES = 8
@@ -179,7 +179,7 @@ def search(
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     vectors = usable_vectors(rows, key, vector)
-    fitted = bounded_sample(vectors, "vec_id", sample).select("vector").toArrow()
+    fitted = sampled_rows(vectors, "vec_id", sample).select("vector").toArrow()
     root = build_tree(_matrix(fitted.column(0)))
     cells = cells_of_leaves(root)
     tree = spark.sparkContext.broadcast(root)
@@ -192,7 +192,7 @@ def search(
     indexed = vectors.select("vec_id", "vector", place("vector").alias("at")).select("vec_id", "vector", "at.*").checkpoint()
     queries = usable_vectors(rows.where(is_query), key, vector)
     sizes = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}
-    tried = bounded_sample(queries, "vec_id", calibration).toArrow()
+    tried = sampled_rows(queries, "vec_id", calibration).toArrow()
     visits = _calibrated_visits(indexed, tree, tried, k, recall)
 
     @F.arrow_udf("array<struct<cell: int, leaves: array<int>>>")

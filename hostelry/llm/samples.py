@@ -21,3 +21,10 @@ def bounded_sample(rows: DataFrame, text: str, label: str, limit: int) -> DataFr
     # The first condition is about the text alone, so it applies where the texts are read.
     rows = rows.where(drawn < int(most * _SHARES))
     return rows.where(drawn < F.element_at(F.create_map(*shares), F.col(label))).dropDuplicates([text, label])
+
+
+def sampled_rows(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """About ``limit`` rows, or all when there are fewer, for rows that have no label. A row is
+    chosen by the hash of ``key``, so the choice does not depend on partitioning either."""
+    share = int(min(1.0, limit / max(rows.count(), 1)) * _SHARES)
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(_SHARES)) < share)

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hostelry.llm import chat, neighbours, order_minhash, sharding
+from hostelry.llm.samples import sampled_rows
 
 
 def test_shards_are_equal_gapless_and_whole(spark):
@@ -143,3 +144,12 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert by_query[200] == [100, 101, 102, 103, 104]
     assert neighbours.search(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
     assert neighbours.search(table.where("vec_id < 3"), F.col("vec_id") == 0).count() == 2
+
+
+def test_vectors_are_sampled_by_key_alone(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "vec_id")
+    drawn = {r.vec_id for r in sampled_rows(rows, "vec_id", 1000).collect()}
+    assert 800 < len(drawn) < 1200
+    assert drawn == {r.vec_id for r in sampled_rows(rows.repartition(7), "vec_id", 1000).collect()}
+    assert sampled_rows(rows.where("vec_id < 50"), "vec_id", 1000).count() == 50
+    assert sampled_rows(rows.limit(0), "vec_id", 1000).count() == 0
