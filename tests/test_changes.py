@@ -68,7 +68,7 @@ def test_changes_see_all_earlier_ones(spark, tmp_path, cuts):
         os.link(part / name, os.path.join(feed, f"{i}.parquet"))
         os.utime(os.path.join(feed, f"{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
         if i in (1, len(bounds) - 2):  # stop once and go on
-            found = streams.stream_stay_changes(spark, root, feed, str(tmp_path / "out"), str(tmp_path / "cp"), "2030-01-01")
+            found = streams.stream_stay_changes(spark, root, feed, str(tmp_path / "out"), str(tmp_path / "cp"), "2030-01-01", files_per_trigger=1)
     want, place = _one_at_a_time(stays, rows, d(1))
     got = found.collect()
     assert {r.seq: r.rules for r in got} == want and len(got) == len(want)

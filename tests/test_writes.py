@@ -91,9 +91,9 @@ def test_running_counts_survive_a_restart(spark):
     stored.where("id % 2 = 0").coalesce(1).write.parquet(os.path.join(source, "a"))
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
     pattern = os.path.join(source, "*")
-    streams.stream_reservations_per_suite(spark, root, pattern, out, cp).collect()
+    streams.stream_reservations_per_suite(spark, root, pattern, out, cp, files_per_trigger=1).collect()
     stored.where("id % 2 = 1").coalesce(1).write.parquet(os.path.join(source, "b"))
-    got = streams.stream_reservations_per_suite(spark, root, pattern, out, cp)
+    got = streams.stream_reservations_per_suite(spark, root, pattern, out, cp, files_per_trigger=1)
     from hostelry.operators import reports
 
     want = reports.reservations_per_suite(load_tables(spark, root))
