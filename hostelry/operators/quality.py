@@ -246,7 +246,9 @@ def check_foreign_keys(frames: dict[str, DataFrame]) -> DataFrame:
     for child, column, parent, parent_key in FOREIGN_KEYS:
         if child not in frames or parent not in frames:
             continue
-        keys = frames[parent].select(F.col(parent_key).alias(column)).distinct()
+        # Repeated parent keys do no harm here. Without an aggregate between the shuffle and the
+        # join, no task holds a table of keys, and adaptive execution can split a hot key's rows.
+        keys = frames[parent].select(F.col(parent_key).alias(column))
         orphans = frames[child].where(F.col(column).isNotNull()).join(keys, column, "left_anti")
         parts.append(
             orphans.select(F.lit(child).alias("table_name"), _row_key(child).alias("row_key"), F.lit(f"foreign_key:{column}").alias("rule"))

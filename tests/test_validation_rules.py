@@ -182,3 +182,13 @@ def test_date_text_takes_plain_dates_only(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [str(r.d) for r in df.select("i", parse_date_text("t").alias("d")).orderBy("i").collect()]
     assert got == ["2024-01-05"] * 3 + ["None"] * 3
+
+
+def test_references_are_matched_without_reducing_the_parent_keys(spark):
+    """A parent key held twice matches like any other, and only the result is made distinct."""
+    stays = [stay(i, d(1), d(2), guest=guest) for i, guest in enumerate(["T001", "T001", "T009"], 1)]
+    t = hotel(spark, stays=stays)
+    frames = {"client": t.client.union(t.client), "reservation": t.reservation}
+    found = quality.check_foreign_keys(frames)
+    assert [tuple(r) for r in found.collect()] == [("reservation", "3", "foreign_key:client_passport")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 1
