@@ -42,23 +42,52 @@ def _grouped(places: DataFrame) -> DataFrame:
     return placed.drop("_island").join(stays, "id")
 
 
+class _Occupancy:
+    """How many stays of a room hold each day, as a binary indexed tree over the calendar:
+    a stay is added and a day looked up in a few steps, however many stays the room has."""
+
+    LAST = dt.date.max.toordinal() + 1
+
+    def __init__(self) -> None:
+        self.sums: defaultdict[int, int] = defaultdict(int)
+
+    def _add(self, day: int, n: int) -> None:
+        while day <= self.LAST:
+            self.sums[day] += n
+            day += day & -day
+
+    def add(self, arrival: dt.date, departure: dt.date, n: int) -> None:
+        first, last = arrival.toordinal(), departure.toordinal()
+        if first <= last:  # a stay that ends before it begins holds no day
+            self._add(first, n)
+            self._add(last + 1, -n)
+
+    def on(self, date: dt.date) -> int:
+        day, total = date.toordinal(), 0
+        while day:
+            total += self.sums.get(day, 0)
+            day &= day - 1
+        return total
+
+
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Accepted seqs. Rows come by group: first the stays as they are, then the changes."""
-    group, place, rooms = None, {}, defaultdict(dict)
+    group, place, rooms = None, {}, defaultdict(_Occupancy)
     for rows in batches:
         accepted = []
         for now, seq, stay, room, arrival, departure in rows.itertuples(index=False):
             if now != group:
-                group, place, rooms = now, {}, defaultdict(dict)
-            if not pd.isna(seq):
-                others = (days for other, days in rooms[room].items() if other != stay)
-                if any(a <= arrival <= d or a <= departure <= d for a, d in others):
-                    continue
+                group, place, rooms = now, {}, defaultdict(_Occupancy)
+            old = place.get(stay)
+            if old:
+                rooms[old[0]].add(*old[1:], -1)
+            free = pd.isna(seq) or not (rooms[room].on(arrival) or rooms[room].on(departure))
+            if free and not pd.isna(seq):
                 accepted.append(int(seq))
+            if free:
+                place[stay] = room, arrival, departure
             if stay in place:
-                del rooms[place[stay]][stay]
-            place[stay] = room
-            rooms[room][stay] = arrival, departure
+                rooms[place[stay][0]].add(*place[stay][1:], 1)
         yield pd.DataFrame({"seq": pd.Series(accepted, dtype="int64")})
 
 

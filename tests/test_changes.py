@@ -5,8 +5,10 @@ import os
 import random
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
+from hostelry.operators import changes
 from hostelry.plans import streams
 from hostelry.schema import STORED_TABLES
 from hostelry.sources import read_table
@@ -76,3 +78,22 @@ def test_changes_see_all_earlier_ones(spark, tmp_path, cuts):
     after = [os.path.join(tmp_path, "out", "after", f) for f in os.listdir(tmp_path / "out" / "after")]
     stored = read_table(spark, max(after, key=os.path.getmtime), "reservation").collect()
     assert {r.id: (r.suite_number, r.arrival, r.departure) for r in stored} == place
+
+
+def test_a_change_is_not_compared_with_every_stay_of_its_room():
+    """Made-up stays of one room, each moved by a day."""
+    compared = []
+
+    class Day(dt.date):
+        def __le__(self, other):
+            compared.append(other)
+            return super().__le__(other)
+
+    day = lambda n: Day.fromordinal(d(1).toordinal() + n)
+    stays = [("g", None, i, 1001, day(10 * i), day(10 * i + 2)) for i in range(300)]
+    moves = [("g", i, i, 1001, day(10 * i + 1), day(10 * i + 3)) for i in range(300)]
+    blocked = [("g", 300, 0, 1001, day(12), day(15)), ("g", 301, 0, 1001, day(5), day(8))]
+    rows = pd.DataFrame([*stays, *moves, *blocked], columns=["_group", "seq", "id", *changes.PLACE])
+    (accepted,) = changes._walk(iter([rows]))
+    assert accepted["seq"].tolist() == [*range(300), 301]
+    assert len(compared) <= 10 * len(moves)
