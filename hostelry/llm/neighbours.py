@@ -113,6 +113,14 @@ def cells_of_leaves(root: Node, depth: int = 2) -> dict[int, int]:
     return found
 
 
+def _reached(scores: np.ndarray, k: int) -> float:
+    """A score, close to the ``k``-th best, that at least ``k`` of ``scores`` reach: the ``k``-th
+    best of the maxima of small groups, which are cheaper to sort out than all scores."""
+    groups = len(scores) // 32
+    best = scores[: groups * 32].reshape(32, groups).max(axis=0) if groups > k else scores
+    return np.partition(best, -k)[-k] if len(best) > k else -np.inf
+
+
 def nearest(
     query_ids: np.ndarray,
     queries: np.ndarray,
@@ -125,17 +133,21 @@ def nearest(
     """``(query, id, cosine)`` of the ``k`` best vectors for each query, itself excepted.
     With ``visited``, a query meets only vectors whose ``leaf`` is among those it visits."""
     lengths, found = np.sqrt((vectors * vectors).sum(axis=1)), []
-    for start in range(0, len(queries), 256):
-        block = queries[start : start + 256]
-        rough = (block @ vectors.T) / lengths
+    units = (vectors / lengths[:, None]).T
+    if visited is not None:
+        leaf = leaf.astype(np.intp)
+        hidden = np.empty(max(itertools.chain([leaf.max(initial=0)], *visited)) + 1)
+    for start in range(0, len(queries), 64):
+        block = queries[start : start + 64]
+        rough = block @ units
         for i, (number, query, scores) in enumerate(zip(query_ids[start:].tolist(), block, rough), start):
             size = np.sqrt((query * query).sum())
-            met = ids != number
             if visited is not None:
-                met &= np.isin(leaf, visited[i])
-            scores[~met] = -np.inf
-            floor = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-            rows = np.flatnonzero((scores >= floor - 1e-9 * size) & met)
+                hidden.fill(-np.inf)
+                hidden[visited[i]] = 0
+                scores += hidden[leaf]
+            scores[ids == number] = -np.inf
+            rows = np.flatnonzero((scores >= _reached(scores, k) - 1e-9 * size) & (scores > -np.inf))
             # Summed row by row, so that equal vectors get exactly equal scores.
             exact = (vectors[rows] * query).sum(axis=1) / (lengths[rows] * size)
             best = np.lexsort((ids[rows], -exact))[:k]

@@ -153,3 +153,18 @@ def test_vectors_are_sampled_by_key_alone(spark):
     assert drawn == {r.vec_id for r in sampled_rows(rows.repartition(7), "vec_id", 1000).collect()}
     assert sampled_rows(rows.where("vec_id < 50"), "vec_id", 1000).count() == 50
     assert sampled_rows(rows.limit(0), "vec_id", 1000).count() == 0
+
+
+def test_compared_vectors_are_the_nearest_of_the_visited_leaves():
+    rng = np.random.default_rng(8)
+    vectors, leaf = rng.normal(size=(2000, 8)), rng.integers(0, 40, 2000)
+    vectors[500:560] = vectors[3]  # exact copies: the smaller ids come first
+    ids, unit = np.arange(2000), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    visited = [rng.choice(45, 6, replace=False).tolist() for _ in range(100)]
+    for chosen in (None, visited):
+        found = neighbours.nearest(ids[:100], vectors[:100], ids, vectors, 5, leaf, chosen)
+        expected = []
+        for q in range(100):
+            met = [i for i in range(2000) if i != q and (chosen is None or leaf[i] in chosen[q])]
+            expected += [(q, i) for i in sorted(met, key=lambda i: (-round(unit[i] @ unit[q], 12), i))[:5]]
+        assert [(q, i) for q, i, _ in found] == expected
