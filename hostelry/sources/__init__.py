@@ -9,6 +9,7 @@ from hostelry.sources.tables import (
     read_feed,
     read_table,
     table_path,
+    verify_files,
     write_clustered,
     write_table,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "read_feed",
     "read_table",
     "table_path",
+    "verify_files",
     "write_clustered",
     "write_table",
 ]
